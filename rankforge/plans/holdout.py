@@ -23,8 +23,8 @@ WITH feats AS (
   SELECT uid, any_value(x1) AS x1, any_value(x2) AS x2, count(*) AS n_rows FROM (SELECT DISTINCT * FROM train_features) GROUP BY uid
 ), clean AS (
   SELECT f.uid,
-         CASE WHEN f.x1 IS NULL OR isnan(f.x1) OR f.x1 IN (-1, -2) THEN NULL ELSE f.x1 END AS x1,
-         CASE WHEN f.x2 IS NULL OR isnan(f.x2) OR f.x2 IN (-1, -2) THEN NULL ELSE f.x2 END AS x2, l.y
+         CASE WHEN f.x1 IS NULL OR (CAST(f.x1 AS VARCHAR) = 'nan') OR f.x1 IN (-1, -2) THEN NULL ELSE f.x1 END AS x1,
+         CASE WHEN f.x2 IS NULL OR (CAST(f.x2 AS VARCHAR) = 'nan') OR f.x2 IN (-1, -2) THEN NULL ELSE f.x2 END AS x2, l.y
   FROM feats f JOIN (SELECT DISTINCT uid, y FROM train_labels) l USING (uid) WHERE f.n_rows = 1
 ), ordered AS (
   SELECT *, row_number() OVER (ORDER BY md5('2016:' || CAST(uid AS VARCHAR)), uid) - 1 AS pos, count(*) OVER () AS n FROM clean
