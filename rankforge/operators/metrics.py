@@ -11,7 +11,7 @@ any group size a cluster can hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankforge.operators.ranking import DEFAULT_BUCKETS, quantile_bucket, running_sum
@@ -39,6 +39,8 @@ def grouped_auc(
     rows = df.select(*group_cols, score.alias("_s"), label.alias("_y")).filter(
         F.col("_s").isNotNull() & ~F.isnan("_s") & F.col("_y").isin(0, 1)
     )
+    if buckets <= 1:
+        return _auc_one_shuffle(rows, group_cols)
     tied = rows.groupBy(*group_cols, "_s").agg(
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 0, 1).otherwise(0)).cast("long").alias("_neg"),
@@ -58,8 +60,32 @@ def grouped_auc(
     return agg.select(*group_cols, "positives", "negatives", auc.alias("auc"))
 
 
+def _auc_one_shuffle(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Exact AUC for many groups that each fit in a task: one shuffle by group.
+
+    A running RANGE frame counts negatives at or below each score (ties included) and a
+    partition by (group, score) counts negatives at the score; the second window, the final
+    aggregation and the first all reuse the hash partitioning by group.
+    """
+    neg = F.when(F.col("_y") == 0, 1).otherwise(0)
+    upto = Window.partitionBy(*group_cols).orderBy("_s").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy(*group_cols, "_s")
+    ranked = rows.withColumn("_neg_le", F.sum(neg).over(upto)).withColumn("_neg_eq", F.sum(neg).over(same))
+    term = F.when(F.col("_y") == 1, (2 * F.col("_neg_le") - F.col("_neg_eq")).cast("decimal(38,0)"))
+    agg = ranked.groupBy(*group_cols).agg(
+        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("positives"),
+        F.sum(neg).cast("long").alias("negatives"),
+        F.sum(term).alias("_num"),
+    )
+    auc = F.when(
+        (F.col("positives") > 0) & (F.col("negatives") > 0),
+        F.col("_num").cast("double") / (F.lit(2.0) * F.col("positives").cast("double") * F.col("negatives").cast("double")),
+    )
+    return agg.select(*group_cols, "positives", "negatives", auc.alias("auc"))
+
+
 def binned_auc(
-    df: DataFrame, group_cols: list[str], score_col: str = "pred", label_col: str = "y", bins: int = 4096
+    df: DataFrame, group_cols: list[str], score_col: str = "pred", label_col: str = "y", bins: int = 1024
 ) -> DataFrame:
     """Approximate AUC from scores cut into ``bins`` approximate-quantile bins per group.
 
