@@ -41,8 +41,8 @@ TREE_MISSING_FILL = -1.0e9
 DEFAULTS = {
     "ridge": {"alpha": 3.3464},
     "lasso": {"alpha": 4.05e-5},
-    "lr_l1": {"c": 1.0},
-    "lr_l2": {"c": 2.3e-4},
+    "lr_l1": {"c": 1.0, "scale": True},
+    "lr_l2": {"c": 2.3e-4, "scale": True},
     "trees": {"rounds": 600, "eta": 0.3, "max_depth": 8, "colsample_bytree": 0.5, "min_child_weight": 5, "subsample": 1.0},
     "trees_flipped": {
         "rounds": 1520, "eta": 0.02, "max_depth": 8, "subsample": 0.7, "colsample_bytree": 0.3,
@@ -110,10 +110,33 @@ def class_weight_column(train: DataFrame, label: str = "y"):
     return F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)), total
 
 
-def fit_predict(train: DataFrame, score: DataFrame, columns: list[str], spec: ModelSpec, label: str = "y", key: str = "uid"):
-    """Fit ``spec`` on ``train`` and return ``key, pred`` for every row of ``score``."""
+def _vectors(df: DataFrame, columns: list[str], vector: str | None, fill: float) -> DataFrame:
+    """Rows with a ``features`` vector: the stored ``vector`` column when given, else one
+    assembled from ``columns``."""
+    if vector is None:
+        return _assemble(df, columns, fill=fill)
+    return df.withColumn("features", F.col(vector)) if vector != "features" else df
+
+
+def fit_predict(
+    train: DataFrame,
+    score: DataFrame,
+    columns: list[str],
+    spec: ModelSpec,
+    label: str = "y",
+    key: str = "uid",
+    keep=(),
+    vectors: bool = False,
+):
+    """Fit ``spec`` on ``train`` and return ``key, *keep, pred`` for every row of ``score``.
+
+    With ``vectors`` the frames carry the stored vectors of a written feature set
+    (``features`` and, for scaled logistic models, ``features_z``) instead of being assembled
+    from ``columns`` here."""
+    keep = [c for c in keep if c != key]
     p = spec.resolved()
     kind = spec.kind
+    needed = [key, label, *keep]
     if kind in ("ridge", "lasso"):
         stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(label).alias("sd")).first()
         n, sd = stats["n"], stats["sd"] or 0.0
@@ -121,22 +144,33 @@ def fit_predict(train: DataFrame, score: DataFrame, columns: list[str], spec: Mo
             est = LinearRegression(regParam=p["alpha"] * sd, elasticNetParam=0.0, solver="normal", standardization=True)
         else:
             est = LinearRegression(
-                regParam=p["alpha"] * math.sqrt(n), elasticNetParam=1.0, standardization=True, maxIter=500, tol=1e-10
+                regParam=p["alpha"] * math.sqrt(n), elasticNetParam=1.0, standardization=True, maxIter=200, tol=1e-8
             )
         est = est.setFeaturesCol("features").setLabelCol("_label").setPredictionCol("_p")
-        model = est.fit(_assemble(train, columns).withColumn("_label", F.col(label).cast("double")))
-        return model.transform(_assemble(score, columns)).select(key, F.col("_p").alias("pred"))
+        tr = _vectors(train, columns, "features" if vectors else None, 0.0)
+        model = est.fit(tr.select(F.col(label).cast("double").alias("_label"), "features"))
+        sc = _vectors(score, columns, "features" if vectors else None, 0.0)
+        return model.transform(sc.select(*[c for c in dict.fromkeys([key, *keep])], "features")).select(
+            key, *keep, F.col("_p").alias("pred")
+        )
     if kind in ("lr_l1", "lr_l2"):
-        tr = standardize_wide(train.withColumn("_grp", F.lit(0)), columns, "_grp").drop("_grp")
-        sc = standardize_wide(score.withColumn("_grp", F.lit(0)), columns, "_grp").drop("_grp")
-        weight, total = class_weight_column(tr, label)
+        if vectors:
+            vec = "features_z" if p.get("scale", True) else "features"
+            tr = _vectors(train, columns, vec, 0.0)
+            sc = _vectors(score, columns, vec, 0.0)
+        else:
+            if p.get("scale", True):
+                train = standardize_wide(train.withColumn("_grp", F.lit(0)), columns, "_grp").drop("_grp")
+                score = standardize_wide(score.withColumn("_grp", F.lit(0)), columns, "_grp").drop("_grp")
+            tr, sc = _assemble(train, columns), _assemble(score, columns)
+        weight, total = class_weight_column(train, label)
         c = p["c"]
         est = LogisticRegression(
             regParam=1.0 / (c * total) if total else 0.0,
             elasticNetParam=1.0 if kind == "lr_l1" else 0.0,
             standardization=False,
-            maxIter=500,
-            tol=1e-10,
+            maxIter=200,
+            tol=1e-7,
             featuresCol="features",
             labelCol="_label",
             weightCol="_w",
@@ -144,15 +178,16 @@ def fit_predict(train: DataFrame, score: DataFrame, columns: list[str], spec: Mo
             rawPredictionCol="_raw",
             predictionCol="_p",
         )
-        model = est.fit(_assemble(tr, columns).withColumn("_label", F.col(label).cast("double")).withColumn("_w", weight))
-        out = model.transform(_assemble(sc, columns))
-        return out.select(key, vector_to_array("_prob")[1].alias("pred"))
+        model = est.fit(tr.select(F.col(label).cast("double").alias("_label"), weight.alias("_w"), "features"))
+        out = model.transform(sc.select(*[c for c in dict.fromkeys([key, *keep])], "features"))
+        return out.select(key, *keep, vector_to_array("_prob")[1].alias("pred"))
     if kind in ("trees", "trees_flipped"):
-        model, _ = fit_trees(train, columns, spec, label)
-        out = model.transform(_assemble(score, columns, fill=TREE_MISSING_FILL))
-        prob = vector_to_array("_prob")[1]
+        model, _ = fit_trees(train, columns, spec, label, vectors=vectors)
+        sc = _vectors(score, columns, "features" if vectors else None, TREE_MISSING_FILL)
+        out = model.transform(sc.select(*[c for c in dict.fromkeys([key, *keep])], "features"))
+        prob = vector_to_array("probability")[1]
         pred = (F.lit(1.0) - prob) if kind == "trees_flipped" else prob
-        return out.select(key, pred.alias("pred"))
+        return out.select(key, *keep, pred.alias("pred"))
     raise ValueError(kind)
 
 
@@ -168,18 +203,18 @@ def tree_label_and_weight(train: DataFrame, spec: ModelSpec, label: str = "y"):
     return F.col(label), F.when(F.col(label) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0))
 
 
-def fit_trees(train: DataFrame, columns: list[str], spec: ModelSpec, label: str = "y"):
+def fit_trees(train: DataFrame, columns: list[str], spec: ModelSpec, label: str = "y", vectors: bool = False):
     """Fit boosted trees; returns the model and the assembled training frame."""
     p = spec.resolved()
     target, weight = tree_label_and_weight(train, spec, label)
-    data = _assemble(train, columns, fill=TREE_MISSING_FILL).withColumn("_label", target.cast("double")).withColumn("_w", weight)
+    data = _vectors(train, columns, "features" if vectors else None, TREE_MISSING_FILL).select(
+        target.cast("double").alias("_label"), weight.alias("_w"), "features"
+    )
     est = GBTClassifier(
         featuresCol="features",
         labelCol="_label",
         weightCol="_w",
         predictionCol="_p",
-        probabilityCol="_prob",
-        rawPredictionCol="_raw",
         maxIter=int(p["rounds"]),
         stepSize=float(p["eta"]),
         maxDepth=int(p["max_depth"]),
@@ -188,7 +223,7 @@ def fit_trees(train: DataFrame, columns: list[str], spec: ModelSpec, label: str
         minInstancesPerNode=max(1, int(p.get("min_child_weight", 1))),
         maxBins=32,
         seed=2016,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     return est.fit(data), data

@@ -26,16 +26,16 @@ def splits_union(train: DataFrame, test: DataFrame, features: list[str]) -> Data
 
 
 def missing_counts(rows: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
-    """``(*group_cols, feature, missing, rows, rate)`` from one wide aggregation."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.sum(is_missing(f).cast("long")).alias(f) for f in features
-    ]
-    wide = rows.groupBy(*group_cols).agg(*aggs)
-    long = wide.unpivot([*group_cols, "_rows"], features, "feature", "missing")
-    return long.select(
-        *group_cols, "feature", F.col("missing").cast("long").alias("missing"), F.col("_rows").cast("long").alias("rows"),
-        (F.col("missing") / F.col("_rows")).alias("rate"),
-    )
+    """``(*group_cols, feature, missing, rows, rate)``.
+
+    The rows are unpivoted inside the scan stage and aggregated map-side, so only one partial
+    row per task, group and feature is shuffled; a small expression also keeps the stage within
+    whole-stage code generation, which a 100-column aggregate would exceed.
+    """
+    long = to_long(rows, features, "double", keep=list(group_cols))
+    return long.groupBy(*group_cols, "feature").agg(
+        F.sum(is_missing("value").cast("long")).alias("missing"), F.count(F.lit(1)).alias("rows")
+    ).select(*group_cols, "feature", "missing", "rows", (F.col("missing") / F.col("rows")).alias("rate"))
 
 
 def missing_rate(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:

@@ -211,23 +211,57 @@ def union_splits_job(spark: SparkSession, base: str) -> DataFrame:
     return feat.union_splits(t.train, t.test, t.labels, [c for c in t.train.columns if c != KEY])
 
 
+def _with_vector(df: DataFrame, columns: list[str], out: str, fill: float) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(f"_v_{c}") for c in columns])
+    assembled = VectorAssembler(inputCols=[f"_v_{c}" for c in columns], outputCol=out, handleInvalid="keep").transform(filled)
+    return assembled.drop(*[f"_v_{c}" for c in columns])
+
+
 def write_feature_set(fs: feat.FeatureSet, out: str) -> dict:
-    """Write both variants partitioned by variant and split, and the dropped features."""
+    """Write both variants partitioned by variant and split, and the dropped features.
+
+    The raw variant is written first and the mean-filled one is derived from the written copy,
+    so the cleaning, joins and shuffle positions are computed once. Each row also stores its
+    model inputs as vectors, assembled once here rather than in every fit: ``features`` (raw:
+    missing as a fill value below every real one; nonan: still-missing as 0) and, for nonan,
+    ``features_z`` (standardised within the split)."""
+    from rankforge.operators.models import TREE_MISSING_FILL
+
     spark = fs.raw.sparkSession
-    both = fs.raw.withColumn("variant", F.lit("raw")).unionByName(fs.nonan.withColumn("variant", F.lit("nonan")))
-    both.write.mode("errorifexists").partitionBy("variant", "split").parquet(f"{out}/features")
+    raw_out = _with_vector(fs.raw, fs.columns, "features", TREE_MISSING_FILL).withColumn("features_z", F.lit(None).cast(
+        "string"
+    ))
+    raw_out.drop("features_z").withColumn("variant", F.lit("raw")).write.mode("errorifexists").partitionBy(
+        "variant", "split"
+    ).parquet(f"{out}/raw")
+    cols = ["split", KEY, "y", *fs.columns]
+    raw = spark.read.parquet(f"{out}/raw").select(*cols)
+    nonan = feat.impute_mean_wide(raw, fs.numerics)
+    nonan.write.mode("errorifexists").parquet(f"{out}/nonan_wide")
+    nonan = spark.read.parquet(f"{out}/nonan_wide")
+    zs = feat.standardize_wide(nonan, fs.columns).select(
+        "split", KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"_z_{c}") for c in fs.columns]
+    )
+    from pyspark.ml.feature import VectorAssembler
+
+    z_vec = VectorAssembler(inputCols=[f"_z_{c}" for c in fs.columns], outputCol="features_z").transform(zs).select(
+        "split", KEY, "features_z"
+    )
+    _with_vector(nonan, fs.columns, "features", 0.0).join(z_vec, ["split", KEY]).withColumn(
+        "variant", F.lit("nonan")
+    ).write.mode("errorifexists").partitionBy("variant", "split").parquet(f"{out}/nonan")
     spark.createDataFrame(fs.dropped or [], "feature string, type string, train_missing_rate double").write.mode(
         "errorifexists"
     ).parquet(f"{out}/dropped")
-    return {"features": f"{out}/features", "dropped": f"{out}/dropped"}
+    return {"raw": f"{out}/raw", "nonan": f"{out}/nonan", "dropped": f"{out}/dropped"}
 
 
-def read_feature_set(spark: SparkSession, fs: feat.FeatureSet, path: str) -> feat.FeatureSet:
+def read_feature_set(spark: SparkSession, fs: feat.FeatureSet, paths: dict) -> feat.FeatureSet:
     """The feature set reloaded from its written files (lineage cut at the write)."""
-    stored = spark.read.parquet(path)
-    cols = ["split", KEY, "y", *fs.columns]
-    raw = stored.filter(F.col("variant") == "raw").select(*cols)
-    nonan = stored.filter(F.col("variant") == "nonan").select(*cols)
+    raw = spark.read.parquet(paths["raw"]).drop("variant")
+    nonan = spark.read.parquet(paths["nonan"]).drop("variant")
     return feat.FeatureSet(fs.recipe, fs.columns, fs.numerics, fs.indicators, fs.dropped, raw, nonan)
 
 
@@ -237,7 +271,7 @@ def prepared_feature_set(spark: SparkSession, t: Inputs, recipe: str, out: str |
     fs = feat.build_feature_set(t.train, t.test, t.labels, t.entries, recipe)
     out = out or work_dir(spark, f"features-{recipe}")
     paths = write_feature_set(fs, out)
-    return read_feature_set(spark, fs, paths["features"])
+    return read_feature_set(spark, fs, paths)
 
 
 def build_feature_set_job(spark: SparkSession, base: str, recipe: str = "feat3") -> DataFrame:
@@ -245,4 +279,5 @@ def build_feature_set_job(spark: SparkSession, base: str, recipe: str = "feat3")
     long form (variant, split, uid, column, value, y)."""
     t = Inputs(spark, base)
     fs = prepared_feature_set(spark, t, recipe)
-    return feat.feature_set_long(fs)
+    cols = ["split", KEY, "y", *fs.columns]
+    return feat.feature_set_long(fs, fs.raw.select(*cols), fs.nonan.select(*cols))
