@@ -320,3 +320,14 @@ def union_splits(train: DataFrame, test: DataFrame, labels: DataFrame, features:
     tr = label_join(train, labels, features).withColumn("split", F.lit("train"))
     te = distinct_rows(test.select(KEY, *features)).withColumn("split", F.lit("test")).withColumn("y", F.lit(test_label).cast("int"))
     return tr.unionByName(te).select(KEY, *features, "split", "y")
+
+
+def impute_median_wide(rows: DataFrame, features: list[str], split_col: str = "split") -> DataFrame:
+    """Fill missing values with the exact median of the same split (wide rows)."""
+    long = to_long(rows, features, "double", keep=[split_col, KEY]).withColumn("value", null_if_missing("value"))
+    medians = exact_median(long.filter(F.col("value").isNotNull()), [split_col, "feature"], "value", "_m")
+    stats = medians.groupBy(split_col).pivot("feature", features).agg(F.first("_m"))
+    for f in features:
+        if f not in stats.columns:
+            stats = stats.withColumn(f, F.lit(None).cast("double"))
+    return split_fill(rows, features, stats, split_col)
