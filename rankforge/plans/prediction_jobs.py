@@ -43,6 +43,12 @@ UNION ALL
 SELECT 'member' AS level, member, CAST(NULL AS INTEGER) AS rep, avg(auc), stddev_pop(auc), CAST(count(*) AS BIGINT) FROM cvf GROUP BY member
 """
 
+MEMBER_AUC_STREAM_SQL = f"""
+WITH {_FOLD_AUC}
+SELECT member, avg(auc) AS auc_mean, stddev_pop(auc) AS auc_std, CAST(count(*) AS BIGINT) AS folds
+FROM fold_auc WHERE stage = 'cv' AND auc IS NOT NULL GROUP BY member
+"""
+
 _Z = f"""
 {CURRENT_SQL},
 st AS (SELECT member, stage, rep, fold, avg(pred) AS m, stddev_pop(pred) AS sd FROM scored GROUP BY member, stage, rep, fold),
