@@ -130,7 +130,10 @@ def score_drift(rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("stage") == "test", 1)).alias("_nt"),
         F.count(F.when(F.col("stage") == "holdout", 1)).alias("_nh"),
     )
-    return stats.filter((F.col("_nt") > 0) & (F.col("_nh") > 0)).drop("_nt", "_nh")
+    # Rounded to 9 places so the last bits of a float sum, which depend on summation order,
+    # cannot move a value across a coarser rounding.
+    out = stats.filter((F.col("_nt") > 0) & (F.col("_nh") > 0)).drop("_nt", "_nh")
+    return out.select("member", *[F.round(c, 9).alias(c) for c in ("test_mean", "test_std", "holdout_mean", "holdout_std")])
 
 
 def cumulative_count(rows: DataFrame, group_cols: list[str], value_col: str = "pred", tie_col: str = "uid") -> DataFrame:

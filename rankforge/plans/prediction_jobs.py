@@ -95,8 +95,10 @@ FROM stats s LEFT JOIN have h USING (member, stage, rep) LEFT JOIN exp_other e U
 SCORE_DRIFT_SQL = f"""
 WITH {CURRENT_SQL}
 SELECT member,
-       avg(CASE WHEN stage = 'test' THEN pred END) AS test_mean, stddev_pop(CASE WHEN stage = 'test' THEN pred END) AS test_std,
-       avg(CASE WHEN stage = 'holdout' THEN pred END) AS holdout_mean, stddev_pop(CASE WHEN stage = 'holdout' THEN pred END) AS holdout_std
+       round(avg(CASE WHEN stage = 'test' THEN pred END), 9) AS test_mean,
+       round(stddev_pop(CASE WHEN stage = 'test' THEN pred END), 9) AS test_std,
+       round(avg(CASE WHEN stage = 'holdout' THEN pred END), 9) AS holdout_mean,
+       round(stddev_pop(CASE WHEN stage = 'holdout' THEN pred END), 9) AS holdout_std
 FROM scored GROUP BY member
 HAVING count(CASE WHEN stage = 'test' THEN 1 END) > 0 AND count(CASE WHEN stage = 'holdout' THEN 1 END) > 0
 """
