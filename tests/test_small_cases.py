@@ -173,6 +173,64 @@ def test_greedy_weights_case(spark):
     assert aucs == sorted(aucs)
 
 
+def _pair_auc(scores, labels):
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    if not pos or not neg:
+        return None
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_random_weights_brute_force(spark):
+    rng = random.Random(7)
+    members = ["m1", "m2", "m3"]
+    uids = list(range(1, 25))
+    labels = {u: int(rng.random() < 0.6) for u in uids}
+    rows = []
+    for rep in (0, 1):
+        for u in uids:
+            fold = (u + rep) % 3
+            for m in members:
+                if m == "m3" and u % 5 == 0:
+                    continue  # a member without a score for some rows
+                # Scores on a coarse grid so that blends tie.
+                rows.append((m, rep, fold, u, float(rng.randint(-3, 3))))
+    df = spark.createDataFrame(rows, "member string, rep int, fold int, uid long, z double")
+    lab = spark.createDataFrame(list(labels.items()) + [(99, 1)], "uid long, y int")
+    restarts, draws = 3, 5
+    got = {r["member"]: r["weight"] for r in E.random_weights(df, lab, restarts, draws).collect()}
+
+    cand = E.random_weight_candidates(spark, members, restarts, draws).collect()
+    w = np.zeros((restarts * draws, len(members)))
+    for r in cand:
+        w[r["candidate"], r["idx"]] = r["w"]
+    z = {(m, rep, fold, u): v for m, rep, fold, u, v in rows}
+    groups = sorted({(rep, fold) for _, rep, fold, _, _ in rows})
+    means = []
+    for c in range(restarts * draws):
+        aucs = []
+        for rep, fold in groups:
+            sc, ys = [], []
+            for u in uids:
+                vals = [(w[c, i], z[(m, rep, fold, u)]) for i, m in enumerate(members) if (m, rep, fold, u) in z]
+                if not vals:
+                    continue
+                den = sum(a for a, _ in vals)
+                sc.append(round(sum(a * b for a, b in vals) / den, 9))
+                ys.append(labels[u])
+            a = _pair_auc(sc, ys)
+            if a is not None:
+                aucs.append(a)
+        means.append(sum(aucs) / len(aucs))
+    winners = [min(range(r * draws, (r + 1) * draws), key=lambda c: (-round(means[c], 12), c)) for r in range(restarts)]
+    expect = w[winners].mean(axis=0)
+    assert set(got) == set(members)
+    for i, m in enumerate(members):
+        assert math.isclose(got[m], expect[i], abs_tol=1e-12)
+    assert math.isclose(sum(got.values()), 1.0, abs_tol=1e-9) and min(got.values()) >= 0
+
+
 def test_disagreement_and_gate(spark):
     rows = [("a", 1, 0.4), ("b", 1, 0.5), ("c", 1, 0.6), ("a", 2, 0.45), ("b", 2, 0.5), ("c", 2, 0.55)]
     rows += [("a", 3, 0.1), ("b", 3, 0.8), ("c", 3, 0.8), ("d", 3, 0.8)]
