@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one bucket stands for; with it a bucket's arrays fit a task at any corpus size.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 #: Values that a task collects before it sends them on.
 CHUNK_VALUES = 2_000_000
 #: Documents without an id come after all others.
@@ -58,9 +58,14 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
+def packing_order(bucket: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """By bucket, then by document: equal ids side by side compress to almost nothing."""
+    return np.lexsort((docs, bucket))
+
+
 def pack(bucket: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """One row per distinct bucket: ``bucket`` and each column's values there, in their order."""
-    order = np.argsort(bucket, kind="stable")
+    """One row per distinct bucket: ``bucket`` and each column's values there, by document."""
+    order = packing_order(bucket, columns["docs"])
     bucket = bucket[order]
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
     ends = np.append(cuts, len(bucket))

@@ -88,7 +88,7 @@ def _send_runs(batches: Iterator[pa.RecordBatch], size: int, gram: int, buckets:
         runs, docs, files, copied, copies = _owners(*map(np.concatenate, zip(*held, strict=True)))
         held.clear()
         for settled, bucket, d, r, f in (
-            (False, pk.bucket_of(files, buckets), docs, runs, files),
+            (False, pk.bucket_of(wh.mix(files), buckets), docs, runs, files),
             (True, (copies % buckets).astype(np.int32), copies, copied, copied[:0]),
         ):
             # Within a bucket the low half of the file number is enough: a chance match only costs a look.
@@ -148,7 +148,7 @@ def _cut_out(texts: pa.Table, wanted: pa.Table, size: int, gram: int, buckets: i
         parts.append((docs[hit], runs[hit], lengths, pk.bucket_of(files[hit], buckets), _gather(data, starts[hit], lengths)))
     if parts:
         docs, runs, lengths, bucket, data = map(np.concatenate, zip(*parts, strict=True))
-        starts, order = np.cumsum(lengths) - lengths, np.argsort(bucket, kind="stable")
+        starts, order = np.cumsum(lengths) - lengths, pk.packing_order(bucket, docs)
         packed = pk.pack(bucket, docs=docs, runs=runs, lengths=lengths)
         ends = np.append(0, np.cumsum(lengths[order]))
         rows = np.append(pk.group_starts(bucket[order]), len(order))
