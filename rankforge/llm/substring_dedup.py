@@ -25,6 +25,8 @@ from rankforge.llm import wordhash as wh
 
 #: Length of the inner strings under which windows are filed.
 GRAM = 20
+#: Suffix buckets for each bucket of documents; a sort takes about a hundred bytes per byte of text.
+SUFFIX_BUCKETS = 8
 
 _SENT = "bucket int, settled boolean, docs binary, runs binary, files binary"
 _FOUND = "part int, settled boolean, docs binary, runs binary"
@@ -145,7 +147,7 @@ def _cut_out(texts: pa.Table, wanted: pa.Table, size: int, gram: int, buckets: i
         hit = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, own), len(keys) - 1)] == own)
         hit = hit[np.unique(own[hit], return_index=True)[1]]
         lengths = ends[hit] - starts[hit]
-        parts.append((docs[hit], runs[hit], lengths, pk.bucket_of(files[hit], buckets), _gather(data, starts[hit], lengths)))
+        parts.append((docs[hit], runs[hit], lengths, pk.bucket_of(wh.mix(files[hit]), buckets), _gather(data, starts[hit], lengths)))
     if parts:
         docs, runs, lengths, bucket, data = map(np.concatenate, zip(*parts, strict=True))
         starts, order = np.cumsum(lengths) - lengths, pk.packing_order(bucket, docs)
@@ -246,7 +248,7 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 50, gram: int = GRAM
     found = sent.groupBy("bucket").applyInArrow(lambda table: _compare_runs(table, buckets), _FOUND).checkpoint()
     by_part = pk.by_id(texts, buckets).groupBy("part")
     pieces = by_part.cogroup(found.where("not settled").groupBy("part")).applyInArrow(
-        lambda left, right: _cut_out(left, right, size, gram, buckets), _TEXTS
+        lambda left, right: _cut_out(left, right, size, gram, SUFFIX_BUCKETS * buckets), _TEXTS
     )
     ranges = pieces.groupBy("bucket").applyInArrow(lambda table: _sort_bucket(table, size, buckets), _RANGES)
     removals = ranges.unionByName(found.where("settled").drop("settled"), allowMissingColumns=True)
