@@ -7,11 +7,12 @@ members) are submitted side by side from a thread pool.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.functions.missing import null_if_missing
 from rankforge.operators import tuning as TU
 from rankforge.operators.clean import clean_rows
 from rankforge.operators.features import collect_levels, indicator_columns
@@ -21,13 +22,12 @@ from rankforge.operators.models import (
     TREE_MISSING_FILL,
     VARIANT,
     ModelSpec,
-    _assemble,
     fit_predict,
     fit_trees,
     params_from_log,
     solution_model,
 )
-from rankforge.operators.predictions import distinct_labels
+from rankforge.operators.predictions import current_predictions, distinct_labels
 from rankforge.operators.sampling import repeated_subsample
 from rankforge.operators.trials import top_k_trials
 from rankforge.plans.inputs import Inputs
@@ -59,12 +59,13 @@ SENTINEL_FILL = -1.0
 
 
 def member_spec(solution: str, params: dict | None = None) -> tuple[ModelSpec, str]:
-    """Model and recipe of a solution, with trial parameters; tree trials use the search's
-    round count unless they carry their own."""
+    """Model and recipe of a solution, with trial parameters; tree trials use the rounds that
+    their parameters or the solution's name carry, else the search's round count."""
     kind, recipe = solution_model(solution)
     p = dict(params or {})
     if kind in ("trees", "trees_flipped"):
-        p.setdefault("rounds", SEARCH_ROUNDS)
+        named = re.search(r"rounds(\d+)", solution)
+        p.setdefault("rounds", int(named[1]) if named else SEARCH_ROUNDS)
         p.pop("reg_lambda", None)
     return ModelSpec(kind, p), recipe
 
@@ -110,7 +111,7 @@ def flipped_baseline_frames(t: Inputs):
     -1 and numerics with the missing markers left as values (NULL and NaN become -1)."""
     train = clean_rows(t.train.select(KEY, *t.features))
     test = clean_rows(t.test.select(KEY, *t.features))
-    levels = collect_levels(train.select(KEY, *t.categories), t.categories, exclude=(-1,))
+    levels = collect_levels(t.train.select(KEY, *t.categories), t.categories, exclude=(-1,))
     ind = indicator_columns(levels, t.categories)
     def frame(df):
         nums = [F.when(F.col(f).isNull() | F.isnan(f), F.lit(SENTINEL_FILL)).otherwise(F.col(f)).cast("double").alias(f) for f in t.numerics]
@@ -195,7 +196,8 @@ def top_trials_score(spark: SparkSession, base: str, solution: str, k: int, stor
         allp = allp.unionByName(p)
     scored = allp.withColumn("member", F.concat_ws("_", F.lit(solution), (F.col("rank") - 1).cast("string")))
     append_predictions(scored, store, "test")
-    return spark.read.parquet(store).filter(F.col("stage") == "test").select(
+    written = spark.read.parquet(store).join(scored.select("member").distinct(), "member", "left_semi")
+    return current_predictions(written).filter(F.col("stage") == "test").select(
         (F.element_at(F.split("member", "_"), -1).cast("int") + 1).alias("rank"), KEY, "pred", "member"
     ).join(scored.select("rank", "trial").distinct(), "rank").select("rank", "trial", KEY, "pred")
 

@@ -184,10 +184,9 @@ def upsert_predictions(spark: SparkSession, store: str, new_rows: DataFrame) ->
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         merged = P.current_predictions(incoming)
-    staged = f"{store}.staging-{abs(hash(str(merged.columns))) % 10_000_000}"
-    merged.select(*cols).write.mode("overwrite").partitionBy("member").parquet(staged)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(staged).select(*cols).write.mode("overwrite").partitionBy("member").parquet(store)
+    # The merge reads what the write replaces, so it is finished first.
+    ready = merged.select(*cols).checkpoint(eager=True)
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("member").parquet(store)
     return spark.read.parquet(store).select(*cols)
 
 
