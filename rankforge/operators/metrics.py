@@ -131,3 +131,21 @@ def fold_score_summary(fold_aucs: DataFrame, key_cols: list[str], rep_col: str =
         F.lit("member").alias("level"), *key_cols, F.lit(None).cast("int").alias("rep"), "auc_mean", "auc_std", "folds"
     )
     return rep_level.unionByName(key_level)
+
+
+def fold_stability(fold_aucs: DataFrame, key_cols: list[str], threshold: float = 0.01) -> DataFrame:
+    """How much the score of a repeat (the mean of its fold AUCs) differs between repeats.
+
+    ``unstable`` says whether the standard deviation exceeds ``threshold``; with one repeat there is
+    no spread and its columns are NULL.
+    """
+    per_rep = fold_aucs.filter(F.col("auc").isNotNull()).groupBy(*key_cols, "rep").agg(F.avg("auc").alias("_score"))
+    spread = per_rep.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("repeats"), F.avg("_score").alias("auc_mean"), F.stddev_pop("_score").alias("_std"),
+        (F.max("_score") - F.min("_score")).alias("_range"),
+    )
+    several = F.col("repeats") > 1
+    return spread.select(
+        *key_cols, "repeats", "auc_mean", F.when(several, F.col("_std")).alias("auc_std"),
+        F.when(several, F.col("_range")).alias("auc_range"), F.when(several, F.col("_std") > threshold).alias("unstable"),
+    )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.missing import is_below_markers, is_missing, null_if_missing, MISSING_MARKERS
 from rankforge.operators.clean import distinct_rows, to_long
+from rankforge.operators.metrics import grouped_auc
+from rankforge.operators.ranking import quantile_bucket, running_sum
 from rankforge.sources.tables import CATEGORY, KEY, NUMERIC
 
 DECILES = [round(q / 10, 1) for q in range(1, 10)]
@@ -151,3 +153,40 @@ def approx_level_counts(rows: DataFrame, categories: list[str], rsd: float = 0.0
     long = to_long(rows, categories, "int", keep=["split"])
     levels = long.select("feature", F.when(~F.col("value").isin(*MISSING_MARKERS), F.col("value")).alias("level"))
     return levels.groupBy("feature").agg(F.approx_count_distinct("level", rsd).cast("long").alias("levels"))
+
+
+def _present(rows: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """Values of the features in long form, without missing ones."""
+    long = to_long(rows, features, "double", keep=keep)
+    return long.withColumn("value", null_if_missing("value")).filter(F.col("value").isNotNull())
+
+
+def single_feature_auc(labelled: DataFrame, numerics: list[str]) -> DataFrame:
+    """Exact AUC of each numeric feature against ``y``; features without values have no AUC."""
+    aucs = grouped_auc(_present(labelled, numerics, ["y"]), ["feature"], "value", "y")
+    names = labelled.sparkSession.createDataFrame([(f,) for f in numerics], "feature string")
+    count = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")]
+    return names.join(aucs, "feature", "left").select("feature", *count, "auc")
+
+
+def feature_drift(rows: DataFrame, catalog: DataFrame, features: list[str]) -> DataFrame:
+    """Distance between each feature's distributions in train and test, from 0 to 1.
+
+    Numeric features take the greatest gap between the two cumulative distributions, categories half
+    the sum of the gaps between level shares. Gaps are summed as whole numbers, scaled by both row
+    counts, so the result is exact and the order of a feature is spread over buckets.
+    """
+    def of(split: str):
+        return F.sum(F.when(F.col("split") == split, 1).otherwise(0)).cast("decimal(38,0)")
+
+    counts = _present(rows, features, ["split"]).groupBy("feature", "value").agg(of("train").alias("_a"), of("test").alias("_b"))
+    totals = counts.groupBy("feature").agg(F.sum("_a").cast("long").alias("train_values"), F.sum("_b").cast("long").alias("test_values"))
+    gap = (F.col("_a") * F.col("test_values") - F.col("_b") * F.col("train_values")).cast("decimal(38,0)")
+    gaps = counts.join(F.broadcast(totals), "feature").withColumn("_gap", gap)  # one row for each feature
+    run = running_sum(quantile_bucket(gaps, ["feature"], "value"), ["feature"], "_bucket", ["value"], "_gap", "_run")
+    most = run.groupBy("feature").agg(F.max(F.abs("_run")).cast("double").alias("_most"), F.sum(F.abs("_gap")).cast("double").alias("_sum"))
+    joined = catalog.select("feature", "type").join(totals, "feature", "left").join(most, "feature", "left")
+    distance = F.when(F.col("type") == NUMERIC, F.col("_most")).otherwise(F.col("_sum") / 2)
+    both = F.col("train_values").cast("double") * F.col("test_values")
+    count = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("train_values", "test_values")]
+    return joined.select("feature", "type", *count, F.when(both > 0, distance / both).alias("distance"))

@@ -11,8 +11,8 @@ from rankforge.sources.tables import CATEGORY, NUMERIC, catalog_entries, read_ta
 
 class Inputs:
     """The tables of the folder ``base``: ``train_features``, ``test_features``,
-    ``train_labels``, ``feature_catalog``, ``member_predictions``, ``trial_log`` and
-    ``blend_weights``."""
+    ``train_labels``, ``feature_catalog``, ``member_predictions``, ``trial_log``,
+    ``blend_weights``, ``repeat_predictions`` and ``submissions``."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -49,6 +49,14 @@ class Inputs:
     def blend_weights(self) -> DataFrame:
         return self.table("blend_weights")
 
+    @property
+    def repeat_predictions(self) -> DataFrame:
+        return self.table("repeat_predictions")
+
+    @property
+    def submissions(self) -> DataFrame:
+        return self.table("submissions")
+
     @cached_property
     def entries(self) -> list[tuple[str, str]]:
         return catalog_entries(self.catalog)

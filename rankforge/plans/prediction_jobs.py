@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.operators import predictions as P
-from rankforge.operators.metrics import binned_auc, fold_score_summary, grouped_auc
+from rankforge.operators.metrics import binned_auc, fold_score_summary, fold_stability, grouped_auc
 from rankforge.plans.inputs import Inputs
 from rankforge.sources.paths import work_dir
 from rankforge.sources.sinks import read_submission, write_submission
@@ -207,3 +207,26 @@ def member_submission(spark: SparkSession, base: str, member: str, out: str) ->
 def member_submission_job(spark: SparkSession, base: str, member: str = "trees_feat0_0") -> DataFrame:
     """Current test scores of one member as a submission file."""
     return member_submission(spark, base, member, work_dir(spark, "member-submission"))
+
+
+FOLD_STABILITY_SQL = """
+WITH s AS (
+  SELECT p.*, y FROM (SELECT DISTINCT * FROM repeat_predictions) p JOIN (SELECT DISTINCT uid, y FROM train_labels) USING (uid)
+  WHERE CAST(pred AS VARCHAR) <> 'nan'
+), tied AS (SELECT member, rep, fold, pred, sum(y) AS pos, sum(1 - y) AS neg FROM s GROUP BY ALL),
+running AS (SELECT *, sum(neg) OVER (PARTITION BY member, rep, fold ORDER BY pred) AS neg_le FROM tied),
+folds AS (
+  SELECT member, rep, fold, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN CAST(sum(pos * (2 * neg_le - neg)) AS DOUBLE) / (2.0 * sum(pos) * sum(neg)) END AS auc
+  FROM running GROUP BY member, rep, fold
+), reps AS (SELECT member, rep, avg(auc) AS score FROM folds WHERE auc IS NOT NULL GROUP BY member, rep)
+SELECT member, count(*) AS repeats, avg(score) AS auc_mean, CASE WHEN count(*) > 1 THEN stddev_pop(score) END AS auc_std,
+       CASE WHEN count(*) > 1 THEN max(score) - min(score) END AS auc_range, CASE WHEN count(*) > 1 THEN stddev_pop(score) > 0.01 END AS unstable
+FROM reps GROUP BY member
+"""
+
+
+def fold_stability_job(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
+    """Members whose cross-validated score depends on how the folds were cut."""
+    t = Inputs(spark, base)
+    rows = P.with_labels(t.repeat_predictions.select("member", "rep", "fold", "uid", "pred").distinct(), t.labels)
+    return fold_stability(grouped_auc(rows, ["member", "rep", "fold"]), ["member"], threshold)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.operators import audit, profile
-from rankforge.operators.clean import distinct_rows, quarantined_rows
+from rankforge.operators.clean import clean_rows, distinct_rows, quarantined_rows
+from rankforge.operators.predictions import with_labels
 from rankforge.plans.inputs import Inputs
 from rankforge.sources.paths import work_dir
 from rankforge.sources.tables import catalog_typed_scan, missing_catalog_features
@@ -243,3 +244,41 @@ def validate_feature_tables(spark: SparkSession, base: str, out: str, strict: bo
 def validate_feature_tables_job(spark: SparkSession, base: str) -> DataFrame:
     """Every problem of the raw tables, with quarantined rows written aside."""
     return validate_feature_tables(spark, base, work_dir(spark, "validate"))
+
+
+_PRESENT = "value IS NOT NULL AND CAST(value AS VARCHAR) <> 'nan' AND value NOT IN (-1, -2)"
+
+SINGLE_FEATURE_AUC_SQL = f"""
+WITH {_LONG}, once AS (SELECT uid FROM (SELECT DISTINCT * FROM train_features) GROUP BY uid HAVING count(*) = 1),
+tied AS (
+  SELECT feature, value, sum(y) AS pos, sum(1 - y) AS neg
+  FROM long JOIN once USING (uid) JOIN (SELECT DISTINCT uid, y FROM train_labels) USING (uid)
+  WHERE split = 'train' AND {_PRESENT} GROUP BY feature, value
+), running AS (SELECT *, sum(neg) OVER (PARTITION BY feature ORDER BY value) AS neg_le FROM tied)
+SELECT c.feature, CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives, CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN CAST(sum(pos * (2 * neg_le - neg)) AS DOUBLE) / (2.0 * sum(pos) * sum(neg)) END AS auc
+FROM feature_catalog c LEFT JOIN running r USING (feature) WHERE c.type = 'numeric' GROUP BY c.feature
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_LONG}, counts AS (
+  SELECT feature, value, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b
+  FROM long WHERE {_PRESENT} GROUP BY feature, value
+), gaps AS (SELECT *, a / sum(a) OVER (PARTITION BY feature) - b / sum(b) OVER (PARTITION BY feature) AS gap FROM counts),
+running AS (SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY value) AS run FROM gaps)
+SELECT c.feature, c.type, CAST(coalesce(sum(a), 0) AS BIGINT) AS train_values, CAST(coalesce(sum(b), 0) AS BIGINT) AS test_values,
+       CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN CASE WHEN c.type = 'numeric' THEN max(abs(run)) ELSE sum(abs(gap)) / 2 END END AS distance
+FROM feature_catalog c LEFT JOIN running r USING (feature) GROUP BY c.feature, c.type
+"""
+
+
+def single_feature_auc_job(spark: SparkSession, base: str) -> DataFrame:
+    """How well each numeric feature alone ranks the labelled train rows."""
+    t = Inputs(spark, base)
+    return profile.single_feature_auc(with_labels(clean_rows(t.train), t.labels), t.numerics)
+
+
+def feature_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feature's distribution differs between train and test rows."""
+    t = Inputs(spark, base)
+    return profile.feature_drift(profile.splits_union(t.train, t.test, t.features), t.catalog, t.features)

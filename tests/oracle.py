@@ -15,6 +15,8 @@ TABLES = (
     "member_predictions",
     "trial_log",
     "blend_weights",
+    "repeat_predictions",
+    "submissions",
 )
 
 

@@ -15,6 +15,7 @@ from rankforge.operators import ensemble as E
 from rankforge.operators import features as feat
 from rankforge.operators import metrics as M
 from rankforge.operators import predictions as P
+from rankforge.operators import profile
 from rankforge.operators import ranking as R
 from rankforge.operators import sampling as S
 from rankforge.operators import trials as T
@@ -293,3 +294,16 @@ def test_member_correlation_symmetric_range(spark):
     got = {(r["member_a"], r["member_b"]): (r["rows"], r["r"]) for r in E.member_correlation(df).collect()}
     assert got[("a", "b")][0] == 5 and got[("a", "b")][1] == pytest.approx(-1.0)
     assert got[("a", "c")] == (3, None)
+
+
+def test_members_that_repeat_a_better_one_are_skipped():
+    scores = {"a": 0.9, "b": 0.8, "c": 0.8, "d": 0.7}
+    rows = E.select_uncorrelated(scores, {("a", "b"): 0.5, ("b", "c"): 0.9, ("a", "c"): 0.1, ("c", "d"): None, ("a", "d"): -0.9})
+    assert rows == [(1, "a", 0.9, True, None), (2, "b", 0.8, False, 0.5), (3, "c", 0.8, True, 0.1), (4, "d", 0.7, True, -0.9)]
+
+
+def test_distance_of_feature_distributions(spark):
+    rows = [("train", v, c) for v, c in ((1.0, 1), (2.0, 1), (3.0, 2), (4.0, -1))] + [("test", 3.0, 1), ("test", 4.0, 3)]
+    catalog = spark.createDataFrame([("a", "numeric"), ("b", "category")], "feature string, type string")
+    found = {r["feature"]: r for r in profile.feature_drift(spark.createDataFrame(rows, "split string, a double, b int"), catalog, ["a", "b"]).collect()}
+    assert found["a"]["distance"] == 0.5 and found["b"]["distance"] == 0.5 and found["b"]["train_values"] == 3
