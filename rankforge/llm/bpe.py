@@ -213,6 +213,7 @@ def encode_documents(docs: DataFrame, vocabulary: WordBpe) -> DataFrame:
                 ids = bpe.encode(texts[first:last])
                 counts = pa.array([len(i) // 4 for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            pk.release_memory()
 
     return pk.documents(docs).mapInArrow(encode, _ENCODED).withColumn("doc_id", pk.real_id())
 

@@ -143,6 +143,8 @@ def _link_nodes(table: pa.Table, similarity: int) -> pa.Table:
     sets = [np.unique(np.frombuffer(s, np.uint32)) for s in table["shingles"].to_pylist()]
     starts = pk.group_starts(nodes)
     links = [link for a, b in zip(starts, np.append(starts[1:], len(nodes)), strict=True) for link in link_sets(keys[a:b], tokens[a:b], sets[a:b], similarity)]
+    del table, tokens, sets
+    pk.release_memory()
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 

@@ -7,6 +7,8 @@ bucket. Spark still partitions, shuffles and recovers the work; only the row for
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,16 @@ CHUNK_VALUES = 2_000_000
 LAST_ID = (1 << 63) - 1
 
 
+_SYSTEM = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_SYSTEM, "malloc_trim"):  # GNU systems
+        _SYSTEM.malloc_trim(0)
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` (null: last) and ``text`` (null: empty); other columns never travel."""
     return docs.select(

@@ -9,7 +9,7 @@ own information content. Terms above the threshold are generalised, those far ab
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ LEAST_CONTEXTS = 3
 CONTEXT = 60
 #: Disclosing terms that one pass over the texts looks for.
 TERMS_PER_PASS = 500_000
+#: Texts that a task holds as Python strings at once.
+TEXTS_AT_ONCE = 256
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -87,7 +89,8 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each entity mention and term in its context."""
     for batch in batches:
         entities, contexts, terms = [], [], []
-        for text in batch.column("text").to_pylist():
+        for value in batch.column("text"):
+            text = value.as_py()
             for _, first, last in base_spans(text):
                 around = text[max(0, first - CONTEXT) : first] + " \n " + text[last : last + CONTEXT]
                 near = set(_TERM.findall(around.lower()))
@@ -97,6 +100,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if terms:
             hashes = [pa.array(_hash(v).view(np.int64)) for v in (entities, contexts, terms)]
             yield pa.RecordBatch.from_arrays([hashes[0], hashes[1], pa.array(terms), hashes[2]], ["entity", "context", "term", "word"])
+        pk.release_memory()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,28 +151,43 @@ def disclosing_terms(docs: DataFrame, generalise: float = GENERALISE, least_cont
     return shares.where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share"))
 
 
-def _with_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``_spans`` to whole rows, looking for a bounded number of terms in each pass."""
-    def add(find, rows: DataFrame) -> DataFrame:
-        names = [c for c in rows.columns if c != "_spans"]
-        schema = T.StructType([*rows.select(*names).schema.fields, T.StructField("_spans", T.DataType.fromDDL(_SPANS))])
+def _with_spans(docs: DataFrame, terms: DataFrame, finish: Callable[[str, list[dict]], str] | None = None) -> DataFrame:
+    """Add ``_spans`` to whole rows, looking for a bounded number of terms in each pass.
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kind = pa.list_(pa.struct([("kind", pa.int32()), ("first", pa.int32()), ("last", pa.int32())]))
-            for batch in batches:
-                texts = batch.column("text").to_pylist()
-                before = batch.column("_spans").to_pylist() if "_spans" in batch.schema.names else [[]] * len(texts)
-                spans = [[*old, *({"kind": k, "first": a, "last": b} for k, a, b in find(t or ""))] for t, old in zip(texts, before, strict=True)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(spans, kind)], [*names, "_spans"])
-
-        return rows.mapInArrow(scan, schema)
-
-    rows, spark = add(base_spans, docs), docs.sparkSession
-    passes = -(-terms.count() // TERMS_PER_PASS)
+    With ``finish`` the rows keep their columns, and the last pass puts what ``finish`` makes of a
+    text and its spans in place of ``text``.
+    """
+    names, rows = docs.columns, docs
+    schema = T.StructType([*docs.schema.fields, T.StructField("_spans", T.DataType.fromDDL(_SPANS))])
+    kind = pa.list_(pa.struct([("kind", pa.int32()), ("first", pa.int32()), ("last", pa.int32())]))
+    passes = max(1, -(-terms.count() // TERMS_PER_PASS))
     for number in range(passes):
         own = terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == number)
-        kinds = spark.sparkContext.broadcast({r.term: KINDS.index("removed" if r.share >= REMOVE else "term") for r in own.toLocalIterator()})
-        rows = add(lambda text, kinds=kinds: [(kinds.value[w], *m.span()) for m in _TERM.finditer(text) if (w := m[0].lower()) in kinds.value], rows)
+        kinds = docs.sparkSession.sparkContext.broadcast({r.term: KINDS.index("removed" if r.share >= REMOVE else "term") for r in own.toLocalIterator()})
+        end = finish if number == passes - 1 else None
+
+        def scan(batches: Iterator[pa.RecordBatch], kinds=kinds, end=end) -> Iterator[pa.RecordBatch]:
+            def find(text: str) -> list[dict]:
+                found = [] if "_spans" in part.schema.names else base_spans(text)
+                found += [(kinds.value[w], *m.span()) for m in _TERM.finditer(text) if (w := m[0].lower()) in kinds.value]
+                return [{"kind": k, "first": a, "last": b} for k, a, b in found]
+
+            for batch in batches:
+                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    part = batch.slice(at, TEXTS_AT_ONCE)
+                    texts = part.column("text").to_pylist()
+                    spans = [find(t or "") for t in texts]
+                    if "_spans" in part.schema.names:
+                        spans = [before + own for before, own in zip(part.column("_spans").to_pylist(), spans, strict=True)]
+                    columns = {n: part.column(n) for n in names}
+                    if end:
+                        columns["text"] = pa.array([end(t, s) if s else t for t, s in zip(texts, spans, strict=True)], pa.string())
+                    else:
+                        columns["_spans"] = pa.array(spans, kind)
+                    yield pa.RecordBatch.from_pydict(columns)
+                pk.release_memory()
+
+        rows = rows.mapInArrow(scan, docs.schema if end else schema)
     return rows
 
 
@@ -202,15 +221,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     if "_spans" in docs.columns:
         raise ValueError("the column name _spans is taken by this operation")
-    found, names = _with_spans(docs, disclosing_terms(docs).checkpoint()), docs.columns
-
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, spans = batch.column("text").to_pylist(), batch.column("_spans").to_pylist()
-            clean = pa.array([t and _replace(t, s) if s else t for t, s in zip(texts, spans, strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([clean if n == "text" else batch.column(n) for n in names], names)
-
-    return found.mapInArrow(replace, docs.schema)
+    return _with_spans(docs, disclosing_terms(docs).checkpoint(), _replace)
 
 
 def personal_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,6 +150,8 @@ def _count_terms(texts: DataFrame, only: frozenset[str] | None = None) -> DataFr
             for text in frame["text"]:
                 found.update(_terms_of(text) if only is None else _terms_of(text) & only)
             yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+            del found
+            pk.release_memory()
 
     return texts.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
@@ -223,6 +225,7 @@ def find_hits(docs: DataFrame, terms: Iterable[str]) -> DataFrame:
                 part = batch.slice(first, 128)
                 hits = count_hits(part.column("text").to_pylist(), lexicon.value)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, hits.T)], ["doc_id", "whole", "near", "stems", "quoted"])
+            pk.release_memory()
 
     return pk.documents(docs).mapInArrow(search, _HITS)
 

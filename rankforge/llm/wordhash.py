@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rankforge.llm import packing as pk
+
 #: Text handled at once: small enough for the working arrays to stay in the processor cache.
 SLICE_BYTES = 1 << 18
 
@@ -78,6 +80,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         own = offsets[first : last + 1]
         yield first, last, data[own[0] : own[-1]], own - own[0]
         first = last
+    pk.release_memory()
 
 
 def ascii_lower(data: np.ndarray) -> np.ndarray:
