@@ -10,18 +10,17 @@ splits is fixed by the recipe).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.functions.missing import MISSING_MARKERS, is_missing, null_if_missing
+from rankforge.functions.missing import MISSING_MARKERS, null_if_missing
 from rankforge.operators.clean import clean_rows, distinct_rows, to_long
 from rankforge.operators.predictions import distinct_labels
 from rankforge.operators.profile import missing_counts
 from rankforge.operators.ranking import exact_median
 from rankforge.operators.sampling import holdout_split
-from rankforge.sources.tables import CATEGORY, KEY, NUMERIC
+from rankforge.sources.tables import CATEGORY, KEY, NUMERIC, missing_catalog_features
 
 # Largest number of one-hot indicators accepted; levels define output columns, so they are
 # collected, and a category with more levels than this is not one-hot material.
@@ -139,15 +138,14 @@ def clean_splits(train: DataFrame, test: DataFrame, columns: list[str]) -> DataF
 
 def one_hot_joint(train: DataFrame, test: DataFrame, categories: list[str]) -> DataFrame:
     """Indicators of levels seen in either table (not -1, -2, NULL); missing gives all zeros."""
-    both = distinct_rows(train.select(KEY, *categories)).unionByName(distinct_rows(test.select(KEY, *categories)))
-    levels = collect_levels(both, categories)
+    levels = collect_levels(train.select(*categories).unionByName(test.select(*categories)), categories)
     return one_hot_long(clean_splits(train, test, categories), levels, categories)
 
 
 def one_hot_train_levels(train: DataFrame, test: DataFrame, categories: list[str]) -> DataFrame:
     """Indicators of levels seen in train except -1 (-2 stays a level); -1, NULL and levels
     unseen in train give all zeros."""
-    levels = collect_levels(distinct_rows(train.select(KEY, *categories)), categories, exclude=(MISSING_LEVEL,))
+    levels = collect_levels(train, categories, exclude=(MISSING_LEVEL,))
     return one_hot_long(clean_splits(train, test, categories), levels, categories)
 
 
@@ -218,9 +216,10 @@ def assemble_features(rows: DataFrame, features: list[str], out: str = "features
 
 @dataclass
 class FeatureSet:
-    """A prepared feature set: a wide frame per variant with ``split, uid, y`` and the output
-    columns in order. Splits are ``train``, ``train_valid``, ``train_all`` and ``test``;
-    variant ``raw`` keeps missing values as NULL, ``nonan`` fills numerics with split means."""
+    """A prepared feature set. Its rows hold ``split, uid, y`` and ``values``, one array with an
+    entry for each of ``columns``. Splits are ``train``, ``train_valid``, ``train_all`` and
+    ``test``; variant ``raw`` keeps missing values as NULL, ``nonan`` fills numerics with split
+    means and exists once the set is written."""
 
     recipe: str
     columns: list[str]
@@ -228,7 +227,7 @@ class FeatureSet:
     indicators: list[str]
     dropped: list[tuple[str, str, float]]
     raw: DataFrame
-    nonan: DataFrame = field(repr=False, default=None)
+    nonan: DataFrame | None = field(repr=False, default=None)
 
     def frame(self, variant: str = "nonan") -> DataFrame:
         return self.nonan if variant == "nonan" else self.raw
@@ -249,65 +248,74 @@ def build_feature_set(
     """Clean, profile, encode and split raw tables following ``recipe``.
 
     Missing rates come from distinct train rows; category levels from both tables. Labelled
-    clean train rows are split by the seeded shuffle; ``train_all`` is both parts.
+    clean train rows are split by the seeded shuffle; ``train_all`` is both parts. A table that
+    lacks a catalog feature raises ``ValueError``.
     """
     if recipe not in RECIPES:
         raise ValueError(f"unknown recipe {recipe!r}; choose one of {sorted(RECIPES)}")
+    for name, table in (("train", train), ("test", test)):
+        if absent := missing_catalog_features(table, entries):
+            raise ValueError(f"catalog features missing from the {name} table: {absent}")
     spec = RECIPES[recipe]
     features = [f for f, _ in entries]
-    numerics = [f for f, t in entries if t == NUMERIC]
-    categories = [f for f, t in entries if t == CATEGORY]
+    train, test = train.select(KEY, *features), test.select(KEY, *features)
     scope = [f for f, t in entries if spec["scope"] is None or t == spec["scope"]]
-    rates = missing_counts(distinct_rows(train.select(KEY, *features)), scope, []).collect()
-    types = dict(entries)
-    dropped = sorted(
-        [(r["feature"], types[r["feature"]], r["rate"]) for r in rates if r["rate"] >= spec["threshold"]],
-        key=lambda x: features.index(x[0]),
+    rates = {r["feature"]: r["rate"] for r in missing_counts(distinct_rows(train), scope, []).collect()}
+    dropped = [(f, t, rates[f]) for f, t in entries if rates.get(f, -1.0) >= spec["threshold"]]
+    gone = {f for f, _, _ in dropped}
+    numerics = [f for f, t in entries if t == NUMERIC and f not in gone]
+    categories = [f for f, t in entries if t == CATEGORY and f not in gone]
+    levels = collect_levels(
+        train.select(*categories).unionByName(test.select(*categories)), categories, keep_missing_level=spec["missing_level"]
     )
-    gone = {d[0] for d in dropped}
-    kept_num = [f for f in numerics if f not in gone]
-    kept_cat = [f for f in categories if f not in gone]
-    both = distinct_rows(train.select(KEY, *kept_cat)).unionByName(distinct_rows(test.select(KEY, *kept_cat)))
-    levels = collect_levels(both, kept_cat, keep_missing_level=spec["missing_level"])
-    ind = indicator_columns(levels, kept_cat, missing_level=spec["missing_level"])
-
-    train_clean = clean_rows(train.select(KEY, *features))
-    lab = distinct_labels(labels)
-    labelled = train_clean.join(lab, KEY, "inner")
-    split = holdout_split(labelled.select(KEY, "y"), rate, seed).select(KEY, "split")
-    train_rows = labelled.join(split, KEY, "inner").withColumn(
-        "split", F.explode(F.array(F.col("split"), F.lit("train_all")))
-    )
-    test_rows = clean_rows(test.select(KEY, *features)).withColumn("y", F.lit(None).cast("int")).withColumn(
-        "split", F.lit("test")
+    indicators = indicator_columns(levels, categories, missing_level=spec["missing_level"])
+
+    # Splits are settled on (uid, y) alone, so each wide row is shuffled once, for the join.
+    clean = clean_rows(train)
+    labelled = clean.select(KEY).join(distinct_labels(labels), KEY, "inner")
+    splits = holdout_split(labelled, rate, seed).select(
+        KEY, F.col("y").cast("int").alias("y"), F.explode(F.array(F.col("split"), F.lit("train_all"))).alias("split")
     )
-    stacked = train_rows.unionByName(test_rows)
-    raw = stacked.select(
-        "split",
-        F.col(KEY).cast("long").alias(KEY),
-        F.col("y").cast("int").alias("y"),
-        *[null_if_missing(f).cast("double").alias(f) for f in kept_num],
-        *[c.cast("double").alias(n) for n, c in ind],
+    test_rows = clean_rows(test).withColumns({"y": F.lit(None).cast("int"), "split": F.lit("test")})
+    values = [null_if_missing(f).cast("double") for f in numerics] + [c.cast("double") for _, c in indicators]
+    raw = clean.join(splits, KEY, "inner").unionByName(test_rows).select(
+        "split", F.col(KEY).cast("long").alias(KEY), "y", F.array(*values).alias("values")
     )
-    nonan = impute_mean_wide(raw, kept_num)
-    return FeatureSet(
-        recipe=recipe,
-        columns=kept_num + [n for n, _ in ind],
-        numerics=kept_num,
-        indicators=[n for n, _ in ind],
-        dropped=dropped,
-        raw=raw,
-        nonan=nonan,
+    names = [n for n, _ in indicators]
+    return FeatureSet(recipe, numerics + names, numerics, names, dropped, raw)
+
+
+def split_statistics(rows: DataFrame) -> DataFrame:
+    """One row per split with ``stats``: for each entry of ``values``, the mean of its present
+    values and the population std that the column has once its gaps hold that mean."""
+    entries = rows.select("split", F.posexplode("values").alias("pos", "v")).groupBy("split", "pos").agg(
+        F.avg("v").alias("mean"),
+        (F.stddev_pop("v") * F.sqrt(F.count("v") / F.count(F.lit(1)))).alias("std"),
     )
+    return entries.groupBy("split").agg(F.sort_array(F.collect_list(F.struct("pos", "mean", "std"))).alias("stats"))
+
+
+def fill_and_scale(rows: DataFrame) -> DataFrame:
+    """``rows`` with missing ``values`` filled by the mean of their split, and ``z``: the filled
+    values standardised within the split, 0 where a column is constant or has no value."""
+    def scaled(v, s):
+        return F.when(v.isNull() | (s["std"] == 0), F.lit(0.0)).otherwise((v - s["mean"]) / s["std"])
+
+    # One row per split, as wide as one feature row.
+    joined = rows.join(F.broadcast(split_statistics(rows)), "split")
+    filled = joined.withColumn("values", F.zip_with("values", "stats", lambda v, s: F.coalesce(v, s["mean"])))
+    return filled.withColumn("z", F.zip_with("values", "stats", scaled)).drop("stats")
+
+
+def feature_set_long(fs: FeatureSet) -> DataFrame:
+    """``variant, split, uid, column, value, y`` of both variants of a written feature set."""
+    names = F.array(*[F.lit(c) for c in fs.columns])
 
+    def long(variant):
+        entries = fs.frame(variant).select("split", KEY, "y", F.posexplode("values").alias("_pos", "value"))
+        return entries.select(F.lit(variant).alias("variant"), "split", KEY, names[F.col("_pos")].alias("column"), "value", "y")
 
-def feature_set_long(fs: FeatureSet, raw: DataFrame | None = None, nonan: DataFrame | None = None) -> DataFrame:
-    """``variant, split, uid, column, value, y`` from the wide frames of a feature set."""
-    parts = []
-    for variant, frame in (("raw", raw if raw is not None else fs.raw), ("nonan", nonan if nonan is not None else fs.nonan)):
-        long = frame.unpivot(["split", KEY, "y"], fs.columns, "column", "value")
-        parts.append(long.select(F.lit(variant).alias("variant"), "split", KEY, "column", F.col("value").cast("double"), "y"))
-    return parts[0].unionByName(parts[1])
+    return long("raw").unionByName(long("nonan"))
 
 
 def label_join(train: DataFrame, labels: DataFrame, features: list[str]) -> DataFrame:

@@ -21,15 +21,19 @@ the parameters, not any other library's numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankforge.functions.missing import null_if_missing
 from rankforge.operators.features import standardize_wide
 
 KINDS = ("ridge", "lasso", "lr_l1", "lr_l2", "trees", "trees_flipped")
@@ -69,6 +73,48 @@ class ModelSpec:
         return out
 
 
+@dataclass(frozen=True)
+class CustomModel:
+    """A model of the user's own, to run wherever a :class:`ModelSpec` runs.
+
+    ``score(fit, rows, params)`` learns from the labelled rows ``fit`` and returns ``rows`` with a
+    ``pred`` column. ``variant`` names the feature-set variant that it reads."""
+
+    score: Callable[[DataFrame, DataFrame, dict], DataFrame]
+    params: dict = field(default_factory=dict)
+    variant: str = "nonan"
+
+
+def estimator_model(estimator: Estimator, prediction: str = "prediction", **options) -> CustomModel:
+    """Any ``pyspark.ml`` estimator as a model. It reads the columns ``features`` and ``y``; its
+    column ``prediction`` (of a vector: the last entry) is the score. Parameters are set by name."""
+    def score(fit: DataFrame, rows: DataFrame, params: dict) -> DataFrame:
+        chosen = estimator.copy({estimator.getParam(name): value for name, value in params.items()})
+        out = chosen.fit(fit).transform(rows)
+        vector = isinstance(out.schema[prediction].dataType, VectorUDT)
+        return out.withColumn("pred", F.element_at(vector_to_array(prediction), -1) if vector else F.col(prediction))
+
+    return CustomModel(score, **options)
+
+
+def category_mean_model(category: str) -> CustomModel:
+    """Scores a row by the mean label of the fit rows with its level of ``category``; where the
+    level is missing or new, by the mean label of all fit rows."""
+    def score(fit: DataFrame, rows: DataFrame, params: dict) -> DataFrame:
+        level = null_if_missing(category)
+        overall = fit.agg(F.avg("y")).first()[0]
+        means = fit.filter(level.isNotNull()).groupBy(level.alias("_level")).agg(F.avg("y").alias("_mean"))
+        joined = rows.join(means, null_if_missing(category) == F.col("_level"), "left")
+        return joined.select(*rows.columns, F.coalesce("_mean", F.lit(overall).cast("double")).alias("pred"))
+
+    return CustomModel(score)
+
+
+def variant_of(spec: ModelSpec | CustomModel) -> str:
+    """The feature-set variant that a model reads."""
+    return spec.variant if isinstance(spec, CustomModel) else VARIANT[spec.kind]
+
+
 def solution_model(solution: str) -> tuple[str, str]:
     """``(kind, recipe)`` of a solution id such as ``lr_l1_feat2`` or ``trees_r_feat3_...``."""
     if solution.startswith("trees_r"):
@@ -122,7 +168,7 @@ def fit_predict(
     train: DataFrame,
     score: DataFrame,
     columns: list[str],
-    spec: ModelSpec,
+    spec: ModelSpec | CustomModel,
     label: str = "y",
     key: str = "uid",
     keep=(),
@@ -134,9 +180,10 @@ def fit_predict(
     (``features`` and, for scaled logistic models, ``features_z``) instead of being assembled
     from ``columns`` here."""
     keep = [c for c in keep if c != key]
+    if isinstance(spec, CustomModel):
+        return spec.score(train, score, spec.params).select(key, *keep, "pred")
     p = spec.resolved()
     kind = spec.kind
-    needed = [key, label, *keep]
     if kind in ("ridge", "lasso"):
         stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(label).alias("sd")).first()
         n, sd = stats["n"], stats["sd"] or 0.0

@@ -21,14 +21,17 @@ from rankforge.operators.models import (
     DEFAULTS,
     TREE_MISSING_FILL,
     VARIANT,
+    CustomModel,
     ModelSpec,
+    category_mean_model,
     fit_predict,
     fit_trees,
     params_from_log,
     solution_model,
+    variant_of,
 )
 from rankforge.operators.predictions import current_predictions, distinct_labels
-from rankforge.operators.sampling import repeated_subsample
+from rankforge.operators.sampling import holdout_split
 from rankforge.operators.trials import top_k_trials
 from rankforge.plans.inputs import Inputs
 from rankforge.plans.preparation import prepared_feature_set
@@ -138,20 +141,8 @@ def boosted_trees_flipped_job(spark: SparkSession, base: str) -> DataFrame:
 
 def bagged_score(fs, spec: ModelSpec, rate: float = 0.8, bags: int = 10) -> DataFrame:
     """Mean test score of ``bags`` models fitted on exact-size subsamples of the train split."""
-    variant = VARIANT[spec.kind]
-    train = fs.split("train", variant)
-    test = fs.split("test", variant)
-    subsets = repeated_subsample(train.select(KEY), rate, bags)
-
-    def one(i):
-        rows = train.join(subsets.filter(F.col("subset") == i).select(KEY), KEY, "left_semi")
-        return fit_predict(rows, test, fs.columns, spec, vectors=True).withColumn("_bag", F.lit(i))
-
-    parts = TU.run_parallel(one, list(range(bags)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy(KEY).agg(F.avg("pred").alias("pred"), F.count(F.lit(1)).cast("int").alias("bags"))
+    variant = variant_of(spec)
+    return TU.bagged_predictions(fs.split("train", variant), fs.split("test", variant), fs.columns, spec, rate, bags, vectors=True)
 
 
 def bagged_score_job(spark: SparkSession, base: str, kind: str = "ridge", rate: float = 0.8, bags: int = 10) -> DataFrame:
@@ -207,6 +198,32 @@ def top_trials_score_job(spark: SparkSession, base: str, solution: str = "ridge_
     return top_trials_score(spark, base, solution, k, work_dir(spark, "top-trials-predictions"))
 
 
+def custom_model_scores(
+    spark: SparkSession, base: str, model: CustomModel, columns: list[str], runs: int = 1, folds: int = 9, bags: int = 10
+) -> DataFrame:
+    """Scores of a user's model on raw feature ``columns``: each row of the train split by the
+    model of the other folds (stage ``cv``), each test row by the mean of ``bags`` models on 80%
+    subsets of the train split (stage ``test``). Uids with conflicting rows are left out."""
+    t = Inputs(spark, base)
+    clean = clean_rows(t.train)
+    labelled = clean.select(KEY).join(distinct_labels(t.labels), KEY, "inner")
+    chosen = holdout_split(labelled).filter(F.col("split") == "train").select(KEY, "y")
+    # Read once for each fold and bag, so the cleaning is not repeated.
+    train = clean.select(KEY, *columns).join(chosen, KEY, "inner").checkpoint()
+    test = clean_rows(t.test).select(KEY, *columns).checkpoint()
+    cv = TU.out_of_fold_predictions(TU.with_folds(train, runs, folds), columns, model, runs, folds)
+    bagged = TU.bagged_predictions(train, test, columns, model, bags=bags)
+    return cv.select(F.lit("cv").alias("stage"), KEY, "fold", "pred").unionByName(
+        bagged.select(F.lit("test").alias("stage"), KEY, F.lit(None).cast("int").alias("fold"), "pred")
+    )
+
+
+def custom_model_scores_job(spark: SparkSession, base: str, category: str = "x28") -> DataFrame:
+    """A model from outside the library, here the mean label of a category level, put through the
+    same folds and bags as the built-in models."""
+    return custom_model_scores(spark, base, category_mean_model(category), [category])
+
+
 def cv_frame(spark: SparkSession, base: str, recipe: str, kind: str, runs: int, folds: int):
     t = Inputs(spark, base)
     fs = prepared_feature_set(spark, t, recipe)

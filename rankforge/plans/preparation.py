@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.missing import null_if_missing
 from rankforge.operators import features as feat
-from rankforge.operators.clean import clean_rows
+from rankforge.operators.audit import column_problems
+from rankforge.operators.clean import clean_rows, quarantined_rows
+from rankforge.operators.models import TREE_MISSING_FILL
 from rankforge.plans.inputs import Inputs
 from rankforge.sources.paths import work_dir
 from rankforge.sources.tables import KEY
@@ -211,73 +217,46 @@ def union_splits_job(spark: SparkSession, base: str) -> DataFrame:
     return feat.union_splits(t.train, t.test, t.labels, [c for c in t.train.columns if c != KEY])
 
 
-def _with_vector(df: DataFrame, columns: list[str], out: str, fill: float) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(f"_v_{c}") for c in columns])
-    assembled = VectorAssembler(inputCols=[f"_v_{c}" for c in columns], outputCol=out, handleInvalid="keep").transform(filled)
-    return assembled.drop(*[f"_v_{c}" for c in columns])
+def _vector(rows: DataFrame, values: str, size: int, out: str, fill: float = 0.0) -> DataFrame:
+    """``rows`` with the array ``values`` as the vector ``out`` (sparse where that is smaller)."""
+    dense = array_to_vector(F.transform(values, lambda v: F.coalesce(v, F.lit(fill))))
+    sized = VectorSizeHint(inputCol="_dense", size=size, handleInvalid="optimistic").transform(rows.withColumn("_dense", dense))
+    return VectorAssembler(inputCols=["_dense"], outputCol=out, handleInvalid="keep").transform(sized).drop("_dense")
 
 
-def write_feature_set(fs: feat.FeatureSet, out: str) -> dict:
-    """Write both variants partitioned by variant and split, and the dropped features.
+def write_feature_set(fs: feat.FeatureSet, out: str) -> feat.FeatureSet:
+    """Write the rows of ``fs`` under ``out/rows``, partitioned by variant and split, and the list
+    of dropped features; returns the feature set that reads the written rows.
 
-    The raw variant is written first and the mean-filled one is derived from the written copy,
-    so the cleaning, joins and shuffle positions are computed once. Each row also stores its
-    model inputs as vectors, assembled once here rather than in every fit: ``features`` (raw:
-    missing as a fill value below every real one; nonan: still-missing as 0) and, for nonan,
+    The mean-filled variant is derived from the written raw one, so cleaning, joins and shuffles
+    run once. Each row also stores its model inputs as vectors, so that no fit has to assemble
+    them: ``features`` (raw: missing as a value below every real one) and, for nonan,
     ``features_z`` (standardised within the split)."""
-    from rankforge.operators.models import TREE_MISSING_FILL
-
-    spark = fs.raw.sparkSession
-    raw_out = _with_vector(fs.raw, fs.columns, "features", TREE_MISSING_FILL).withColumn("features_z", F.lit(None).cast(
-        "string"
-    ))
-    raw_out.drop("features_z").withColumn("variant", F.lit("raw")).write.mode("errorifexists").partitionBy(
-        "variant", "split"
-    ).parquet(f"{out}/raw")
-    cols = ["split", KEY, "y", *fs.columns]
-    raw = spark.read.parquet(f"{out}/raw").select(*cols)
-    nonan = feat.impute_mean_wide(raw, fs.numerics)
-    nonan.write.mode("errorifexists").parquet(f"{out}/nonan_wide")
-    nonan = spark.read.parquet(f"{out}/nonan_wide")
-    zs = feat.standardize_wide(nonan, fs.columns).select(
-        "split", KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"_z_{c}") for c in fs.columns]
-    )
-    from pyspark.ml.feature import VectorAssembler
-
-    z_vec = VectorAssembler(inputCols=[f"_z_{c}" for c in fs.columns], outputCol="features_z").transform(zs).select(
-        "split", KEY, "features_z"
-    )
-    _with_vector(nonan, fs.columns, "features", 0.0).join(z_vec, ["split", KEY]).withColumn(
-        "variant", F.lit("nonan")
-    ).write.mode("errorifexists").partitionBy("variant", "split").parquet(f"{out}/nonan")
-    spark.createDataFrame(fs.dropped or [], "feature string, type string, train_missing_rate double").write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/dropped")
-    return {"raw": f"{out}/raw", "nonan": f"{out}/nonan", "dropped": f"{out}/dropped"}
-
-
-def read_feature_set(spark: SparkSession, fs: feat.FeatureSet, paths: dict) -> feat.FeatureSet:
-    """The feature set reloaded from its written files (lineage cut at the write)."""
-    raw = spark.read.parquet(paths["raw"]).drop("variant")
-    nonan = spark.read.parquet(paths["nonan"]).drop("variant")
-    return feat.FeatureSet(fs.recipe, fs.columns, fs.numerics, fs.indicators, fs.dropped, raw, nonan)
+    spark, size = fs.raw.sparkSession, len(fs.columns)
+    raw_path, nonan_path = f"{out}/rows/variant=raw", f"{out}/rows/variant=nonan"
+    _vector(fs.raw, "values", size, "features", TREE_MISSING_FILL).write.partitionBy("split").parquet(raw_path)
+    raw = spark.read.parquet(raw_path)
+    filled = _vector(feat.fill_and_scale(raw.drop("features")), "values", size, "features")
+    _vector(filled, "z", size, "features_z").drop("z").write.partitionBy("split").parquet(nonan_path)
+    spark.createDataFrame(fs.dropped, "feature string, type string, train_missing_rate double").write.parquet(f"{out}/dropped")
+    return replace(fs, raw=raw, nonan=spark.read.parquet(nonan_path))
 
 
 def prepared_feature_set(spark: SparkSession, t: Inputs, recipe: str, out: str | None = None) -> feat.FeatureSet:
-    """Build, write and reload the feature set of ``recipe``; model jobs read the reloaded
-    copy so their many fits never recompute the cleaning and encoding."""
-    fs = feat.build_feature_set(t.train, t.test, t.labels, t.entries, recipe)
-    out = out or work_dir(spark, f"features-{recipe}")
-    paths = write_feature_set(fs, out)
-    return read_feature_set(spark, fs, paths)
+    """Build and write the feature set of ``recipe``; model jobs read the written copy, so their
+    many fits never repeat the cleaning and encoding."""
+    return write_feature_set(feat.build_feature_set(t.train, t.test, t.labels, t.entries, recipe), out or work_dir(spark, f"features-{recipe}"))
 
 
 def build_feature_set_job(spark: SparkSession, base: str, recipe: str = "feat3") -> DataFrame:
     """The cleaned, encoded and split feature set, written by variant and split and returned in
-    long form (variant, split, uid, column, value, y)."""
+    long form (variant, split, uid, column, value, y). Rows of uids with conflicting rows go to
+    ``quarantined`` beside it, and columns that differ from the catalog to ``column_problems``."""
     t = Inputs(spark, base)
-    fs = prepared_feature_set(spark, t, recipe)
-    cols = ["split", KEY, "y", *fs.columns]
-    return feat.feature_set_long(fs, fs.raw.select(*cols), fs.nonan.select(*cols))
+    out = work_dir(spark, f"features-{recipe}")
+    fs = prepared_feature_set(spark, t, recipe, out)
+    tables = {"train_features": t.train, "test_features": t.test}
+    for name, table in tables.items():
+        quarantined_rows(table).write.parquet(f"{out}/quarantined/{name}")
+    column_problems(spark, tables, t.entries).write.parquet(f"{out}/column_problems")
+    return feat.feature_set_long(fs)
