@@ -1,8 +1,9 @@
 """Find passages of test items in training documents, edited copies included.
 
-Each test item is known by its rarest runs of a few words: those that the corpus has least often.
-They join passages of the documents to items, and a Smith-Waterman alignment of the words then
-scores how much of the item a passage holds, whatever was changed, added or left out.
+Each test item is known by all of its runs of a few words, so that any run that an edited copy left
+whole leads to it. They join passages of the documents to items, and a Smith-Waterman alignment of
+the words then scores how much of the item a passage holds, whatever was changed, added or left out.
+Passages that have too few of the item's words for the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 from rankforge.llm import packing as pk
 from rankforge.llm import wordhash as wh
 
-#: Words in a seed, and the share of an item's seeds, rarest first, that count.
+#: Words in a seed.
 SEED = 4
-RARE_SHARE = 0.5
 #: Least part of an item that a passage must hold: matches less changes, over the item's words.
 LEAST_SCORE = 0.5
 #: Test items that one pass over the documents looks for.
@@ -71,26 +71,12 @@ class SeedTable:
             items.append(own + first)
             places.append(starts - at[own])
         self.seeds, self.items, self.places = map(np.concatenate, (hashes, items, places))
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.items, self.places = self.seeds[order], self.items[order], self.places[order]
         # A small table of the low bits settles nearly all other runs without a search.
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.seeds & np.uint64(0xFFFFF)] = True
 
-    def keep_rarest(self, counts: dict[int, int], share: float) -> None:
-        """Keep each item's rarest seeds; ties go to the earlier place."""
-        seen = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)], np.int64)
-        order = np.lexsort((self.places, seen, self.items))
-        starts = pk.group_starts(self.items[order])
-        sizes = np.diff(np.append(starts, len(order)))
-        rank = np.arange(len(order)) - np.repeat(starts, sizes)
-        order = order[rank < np.repeat(np.ceil(share * sizes), sizes)]
-        self.seeds, self.items, self.places = self.seeds[order], self.items[order], self.places[order]
-        self._sort()
-
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of (index into runs, index into seeds) that are equal."""
         maybe = np.flatnonzero(self.filter[runs & np.uint64(0xFFFFF)])
@@ -99,21 +85,6 @@ class SeedTable:
         return np.repeat(maybe, times), np.repeat(low - (np.cumsum(times) - times), times) + np.arange(int(times.sum()))
 
 
-def _seed_counts(texts: DataFrame, table: SeedTable, seed: int) -> dict[int, int]:
-    """How often each seed stands in the corpus; as many results as there are seeds."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.seeds), np.int64)
-        for batch in batches:
-            for _, _, data, offsets in wh.text_slices(batch.column("text")):
-                total += np.bincount(shared.value.hits(wh.window_hashes(*_word_runs(data, offsets), seed)[0])[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(shared.value.seeds[seen].view(np.int64)), pa.array(total[seen])], ["seed", "n"])
-
-    return {r.seed: r.n for r in texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()}
-
-
 def _find(batches: Iterator[pa.RecordBatch], table: SeedTable, seed: int, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, found = batch.column("doc_id").to_numpy(), []
@@ -136,6 +107,8 @@ def _find(batches: Iterator[pa.RecordBatch], table: SeedTable, seed: int, least:
                 own = table.words[item[a]]
                 low = max(at[text[a]], begin[a] - len(own) // 2)
                 high = min(at[text[a] + 1], begin[b - 1] + len(own) + len(own) // 2)
+                if np.isin(own, words[low:high]).mean() < least:
+                    continue
                 score, start, end = align(words[low:high], own)
                 if score >= least:
                     base = low - at[text[a]]
@@ -156,7 +129,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: fl
 
     Null and empty texts hold nothing, and items of fewer than ``seed`` words have no seeds, so
     nothing matches them. Repeated items count as one each. Documents without an id are found too,
-    with a null ``doc_id``. Other columns are ignored. The documents are read twice for every
+    with a null ``doc_id``. Other columns are ignored. The documents are read once for every
     ITEMS_PER_PASS items.
     """
     texts = pk.documents(docs).withColumn("text", F.lower("text"))
@@ -168,7 +141,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: fl
         if own.empty:
             continue
         table = SeedTable(own["item_id"].fillna(-1).astype("int64").tolist(), own["text"].tolist(), seed)
-        table.keep_rarest(_seed_counts(texts, table, seed), RARE_SHARE)
         shared = texts.sparkSession.sparkContext.broadcast(table)
         found = found.union(texts.mapInArrow(lambda batches, shared=shared: _find(batches, shared.value, seed, least_score), _MATCHES))
     best = found.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("first", "last", "score"), "score").alias("best"))

@@ -163,6 +163,15 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert set(found) == {1, 2} and found[1].score == 1 and (found[1].first, found[1].last) == (300, 340)
 
 
+def test_copies_with_every_fifth_word_changed_are_found(spark):
+    item = [f"w{i}" for i in range(38)]
+    edited = " ".join(f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item))
+    docs = [(1, f"before it {edited} and after"), (2, "nothing of the kind"), *((i, " ".join(item[:9])) for i in range(3, 9))]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = by_id(decontamination.contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"), items))
+    assert set(found) == {1} and math.isclose(found[1].score, (31 - 7) / 38)
+
+
 def test_lexicon_catches_misspellings_and_quotes():
     lexicon = toxicity.compile_lexicon(["idiot", "scum", "lowei*"])
     texts = ["idiot", "idi0t", "idot", "scom", "loweiabc", 'he said "idiot" then', "", "fine words"]
