@@ -4,6 +4,8 @@ Addresses and numbers are found by their form. Each such value is an entity to p
 corpus tells which terms reveal it: a term discloses an entity if seeing the term makes the entity
 nearly certain, that is if their pointwise mutual information reaches a large part of the entity's
 own information content. Terms above the threshold are generalised, those far above it removed.
+Every entity is judged, also one that the corpus has once: a term counts as seen once more without
+the entity than it was, which weighs much against one meeting and little against many.
 """
 
 from __future__ import annotations
@@ -25,8 +27,6 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "term", "removed")
 #: Share of an entity's information that a term gives away when it is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.97
-#: Different contexts in which a term and an entity must meet; copies of a context count once.
-LEAST_CONTEXTS = 3
 #: Characters on each side of an entity that are its context.
 CONTEXT = 60
 #: Disclosing terms that one pass over the texts looks for.
@@ -43,7 +43,7 @@ _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 
 _SPANS = "array<struct<kind:int,first:int,last:int>>"
-_MENTIONS = "entity long, context long, term string, word long"
+_MENTIONS = "entity long, term string, word long"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -85,21 +85,31 @@ def _hash(words: list[str]) -> np.ndarray:
     return wh.span_hashes(wh.prefix_sums(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)), offsets[:-1], offsets[1:])
 
 
+def _terms_near(text: str, first: int, last: int) -> Iterator[tuple[int, str]]:
+    """Position and lower-case form of the whole terms that reach into the context of a span."""
+    low, high = max(0, first - CONTEXT), min(len(text), last + CONTEXT)
+    while low and text[low - 1].isalpha():
+        low -= 1
+    while high < len(text) and text[high].isalpha():
+        high += 1
+    for begin, end in ((low, first), (last, high)):
+        for m in _TERM.finditer(text, begin, end):
+            yield m.start(), m[0].lower()
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each entity mention and term in its context."""
+    """One row for each entity and occurrence of a term near it."""
     for batch in batches:
-        entities, contexts, terms = [], [], []
+        entities, terms = [], []
         for value in batch.column("text"):
             text = value.as_py()
-            for _, first, last in base_spans(text):
-                around = text[max(0, first - CONTEXT) : first] + " \n " + text[last : last + CONTEXT]
-                near = set(_TERM.findall(around.lower()))
-                entities += [text[first:last]] * len(near)
-                contexts += [around] * len(near)
-                terms += near
+            # A term between two mentions of an entity is one occurrence.
+            near = {(text[first:last], *term) for _, first, last in base_spans(text) for term in _terms_near(text, first, last)}
+            entities += [entity for entity, _, _ in near]
+            terms += [term for _, _, term in near]
         if terms:
-            hashes = [pa.array(_hash(v).view(np.int64)) for v in (entities, contexts, terms)]
-            yield pa.RecordBatch.from_arrays([hashes[0], hashes[1], pa.array(terms), hashes[2]], ["entity", "context", "term", "word"])
+            hashes = [pa.array(_hash(v).view(np.int64)) for v in (entities, terms)]
+            yield pa.RecordBatch.from_arrays([hashes[0], pa.array(terms), hashes[1]], ["entity", "term", "word"])
         pk.release_memory()
 
 
@@ -135,17 +145,21 @@ def _counts_of(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table([pa.array(asked.view(np.int64)), pa.array(total)], names=["word", "total"])
 
 
-def disclosing_terms(docs: DataFrame, generalise: float = GENERALISE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """Terms that reveal a protected entity: ``term`` and ``share``, the part of its information."""
+def disclosing_terms(docs: DataFrame, generalise: float = GENERALISE) -> DataFrame:
+    """Terms that reveal a protected entity: ``term`` and ``share``, the part of its information.
+
+    Occurrences near the entity and in the whole corpus are counted alike, copies included.
+    """
     texts = pk.documents(docs)
     mentions = texts.select("text").mapInArrow(_mentions, _MENTIONS)
-    pairs = mentions.groupBy("entity", "term", "word").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= least_contexts)
+    pairs = mentions.groupBy("entity", "term", "word").agg(F.count("*").alias("together"))
     bucket = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * 64, 32).cast("int")  # as packing.bucket_of
-    counts = texts.select("text").mapInArrow(_count_words, "bucket int, counts binary, words binary")
+    letters = texts.select(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ").alias("text"))
+    counts = letters.mapInArrow(_count_words, "bucket int, counts binary, words binary")
     totals = pairs.select("word", bucket.alias("bucket")).distinct().groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(_counts_of, "word long, total long")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
-    known = F.log(F.least(F.lit(1.0), F.col("together") / F.greatest("total", "together")))
+    known = F.log(F.col("together") / (F.greatest("total", "together") + 1))
     alone = F.log(F.col("seen") / F.lit(float(size)))
     shares = pairs.join(totals, "word").join(entities, "entity").withColumn("share", 1 - known / alone)
     return shares.where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share"))

@@ -142,6 +142,16 @@ def test_terms_that_disclose_an_entity_go(spark):
     assert clean[10].text is None and clean[10].spans == "y"
 
 
+def test_terms_near_an_entity_that_stands_once_or_in_copies_go(spark):
+    # The people and addresses are made up for this test.
+    once, copied = "Yesterday Quillfeather wrote from q1@mail.com again", "Yesterday Zorbagle wrote from z2@mail.com again"
+    others = ["Quillfeather was here", "Zorbagle was here", *["yesterday someone wrote from here again " * 50] * 100]
+    rows = list(enumerate([once, *[copied] * 30, *others]))
+    clean = by_id(personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert "Quillfeather" not in clean[31].text and "Zorbagle" not in clean[32].text
+    assert clean[0].text.startswith("Yesterday ") and clean[33].text == rows[33][1]
+
+
 def test_secrets_match_plain_patterns(docs, spark):
     rows = ["token: token:abcdefgh", "PassWord='hunter22x' api_key=\"abc\" secret=é", f"AKIA{'A' * 15} AKIA{'B' * 16}", "🙂 0123456789abcdef0123456789", None, ""]
     found = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
