@@ -2,7 +2,7 @@
 
 A run of ``k`` words is an anchor if its smallest word hash stands at either edge. That depends on
 the run alone, so a passage has the same anchors wherever it occurs: they serve for matching
-positions between documents, and the smallest anchor hashes of a document are its fingerprint.
+positions between documents. All anchors of a document with their positions are its fingerprint.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rankforge.llm import packing as pk
 
-#: Words in an anchor, and anchor hashes in a fingerprint.
+#: Words in an anchor.
 WORDS = 5
-SKETCH = 64
 #: Document ids that one task puts in order.
 IDS_PER_PART = 20_000
 
@@ -51,35 +50,25 @@ def with_anchors(rows: DataFrame, text: str, name: str, k: int = WORDS) -> DataF
     return hashed.withColumn(name, anchors).drop(f"_{name}_words")
 
 
-def with_sketch(rows: DataFrame, text: str, name: str, k: int = WORDS, size: int = SKETCH) -> DataFrame:
-    """Add array ``name``: the ``size`` smallest distinct anchor hashes of column ``text``."""
-    hashed = rows.withColumn(f"_{name}_words", _word_hashes(F.col(text)))
-    hashes = F.col(f"_{name}_words")
-    found = F.transform(_anchor_positions(hashes, k), lambda i: _anchor_hash(hashes, i, k))
-    return hashed.withColumn(name, F.slice(F.sort_array(F.array_distinct(found)), 1, size)).drop(f"_{name}_words")
-
-
-def likeness(a: Column, b: Column, size: int = SKETCH) -> Column:
-    """Estimated share of common anchors of two documents, from their sketches: 0 to 1."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    common = F.size(F.array_intersect(least, F.array_intersect(a, b)))
-    return F.when(F.size(least) == 0, 1.0).otherwise(common / F.size(least))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common anchors of two documents, from all of their distinct anchor hashes: 0 to 1."""
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
-def sketch_text(sketch: Column) -> Column:
-    """A sketch as a string of eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+def anchors_text(anchors: Column) -> Column:
+    """Anchors as a string: eight hexadecimal digits each for position and hash."""
+    return F.array_join(F.transform(anchors, lambda a: F.lpad(F.lower(F.hex(a["position"].cast("long") * (1 << 32) + a["hash"])), 16, "0")), "")
 
 
-def fingerprints(docs: DataFrame, k: int = WORDS, size: int = SKETCH) -> DataFrame:
-    """``doc_id``, ``n_chars``, ``anchors`` (position, hash) and ``sketch`` of every whole text.
+def fingerprints(docs: DataFrame, k: int = WORDS) -> DataFrame:
+    """``doc_id``, ``n_chars`` and ``anchors`` (position, hash) of every whole text.
 
     Words are runs of anything but ASCII white space. Null and empty texts have no anchors; a text
     of fewer than ``k`` words is one. Equal texts have equal results. Other columns are ignored.
     """
     rows = with_anchors(pk.documents(docs), "text", "anchors", k)
-    sketch = F.slice(F.sort_array(F.array_distinct(F.col("anchors.hash"))), 1, size)
-    return rows.select(pk.real_id(), F.length("text").cast("long").alias("n_chars"), "anchors", sketch.alias("sketch"))
+    return rows.select(pk.real_id(), F.length("text").cast("long").alias("n_chars"), "anchors")
 
 
 def following_ids(ids: DataFrame, per_part: int = IDS_PER_PART) -> DataFrame:
@@ -94,27 +83,28 @@ def following_ids(ids: DataFrame, per_part: int = IDS_PER_PART) -> DataFrame:
     return parted.withColumn("inside", inside).join(beyond, "part").select("doc_id", F.coalesce("inside", "beyond").alias("next_id"), *[c for c in ids.columns if c != "doc_id"])
 
 
-def edit_robustness(docs: DataFrame, k: int = WORDS, size: int = SKETCH) -> DataFrame:
+def edit_robustness(docs: DataFrame, k: int = WORDS) -> DataFrame:
     """How well fingerprints tell an edited copy from another document, for every document.
 
     The edit puts the start of the next document (by ``doc_id``) in place of the last quarter of the
-    text. Returns ``doc_id``, ``n_chars``, ``edited`` (the edited text), the sketches ``own`` and
-    ``changed``, and ``near_edited`` and ``near_next``: likeness to the edited text and to the next
+    text. Returns ``doc_id``, ``n_chars``, ``edited`` (the edited text), the anchors ``own`` and
+    ``changed`` of both texts, and ``near_edited`` and ``near_next``: likeness to the edited text and to the next
     document. Rows that share an id have the same next document, and where the next id has several
     rows, the one with the smallest text counts. Rows without an id are the last document.
     """
     texts = pk.documents(docs)
     ids = texts.groupBy("doc_id").agg((F.max(F.length("text")) / 4).cast("int").alias("longest"))
     follows = following_ids(ids).select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "longest")
-    heads = with_sketch(texts.join(follows, "doc_id"), "text", "next_sketch", k, size)
-    heads = heads.select(F.col("before").alias("doc_id"), F.struct(F.expr("left(text, longest)").alias("head"), "next_sketch").alias("next"))
+    heads = with_anchors(texts.join(follows, "doc_id"), "text", "next_anchors", k)
+    hashes = F.array_distinct("next_anchors.hash").alias("hashes")
+    heads = heads.select(F.col("before").alias("doc_id"), F.struct(F.expr("left(text, longest)").alias("head"), hashes).alias("next"))
     rows = texts.join(heads.groupBy("doc_id").agg(F.min("next").alias("next")), "doc_id").withColumn("n_chars", F.length("text"))
     edited = F.expr("concat(left(text, n_chars - n_chars div 4), left(next.head, cast(n_chars div 4 as int)))")
-    rows = rows.select("doc_id", "text", "n_chars", edited.alias("edited"), F.col("next.next_sketch").alias("next_sketch"))
-    rows = with_sketch(with_sketch(rows, "text", "own", k, size), "edited", "changed", k, size)
+    rows = rows.select("doc_id", "text", "n_chars", edited.alias("edited"), F.col("next.hashes").alias("next_hashes"))
+    rows = with_anchors(with_anchors(rows, "text", "own", k), "edited", "changed", k)
     return rows.select(
         pk.real_id(), F.col("n_chars").cast("long").alias("n_chars"), "edited", "own", "changed",
-        likeness(F.col("own"), F.col("changed"), size).alias("near_edited"), likeness(F.col("own"), F.col("next_sketch"), size).alias("near_next"),
+        likeness(F.col("own.hash"), F.col("changed.hash")).alias("near_edited"), likeness(F.col("own.hash"), F.col("next_hashes")).alias("near_next"),
     )
 
 
@@ -122,6 +112,6 @@ def fingerprint_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all ``documents`` and of their edited texts, with the likeness of both."""
     rows = edit_robustness(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return rows.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), sketch_text(F.col("own")).alias("fingerprint"),
-        sketch_text(F.col("changed")).alias("edited_fingerprint"), "near_edited", "near_next",
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), anchors_text(F.col("own")).alias("fingerprint"),
+        anchors_text(F.col("changed")).alias("edited_fingerprint"), "near_edited", "near_next",
     )

@@ -203,6 +203,16 @@ def test_fingerprints_of_odd_texts(docs, texts):
     assert found[15].edited == texts[15][: len(texts[15]) - len(texts[15]) // 4] + texts[18][: len(texts[15]) // 4]
 
 
+def test_long_documents_show_a_short_common_passage(spark):
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(d, " ".join([*(f"{d}a{i}" for i in range(3000 * d)), passage, *(f"{d}b{i}" for i in range(3000))])) for d in (1, 2)]
+    found = by_id(syncmers.edit_robustness(spark.createDataFrame(rows, "doc_id long, text string")))
+    places = [{a.hash: a.position for a in found[d].own} for d in (1, 2)]
+    common = places[0].keys() & places[1].keys()
+    assert len(common) >= 5 and {places[1][h] - places[0][h] for h in common} == {3000}
+    assert math.isclose(found[1].near_next, len(common) / len(places[0].keys() | places[1].keys()))
+
+
 def test_bpe_equals_the_public_library(docs, texts):
     from tokenizers import Tokenizer
 
