@@ -15,6 +15,8 @@ from rankforge.llm import bpe, decontamination, near_dedup, personal_data, toxic
 from rankforge.sources.paths import work_dir
 
 TOXIC_SCORE = 0.5
+#: Percent of common word runs from which two documents are near duplicates.
+SIMILARITY = 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, near_dedup.near_duplicates(docs, SIMILARITY).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rankforge.llm import bpe, decontamination, language_model, near_dedup, personal_data, secrets, substring_dedup, suffix_order, syncmers, toxicity, window_dedup
 from rankforge.llm.components import connected_components
 from rankforge.sources.paths import work_dir
@@ -109,6 +110,13 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles[r.doc_id]) for r in found.values())
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = ["new" if i in (20, 60) else w for i, w in enumerate(words)]  # 90 of 110 runs are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 100)], "a long, b long")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 1), 50: 50, 100: 50}
