@@ -6,7 +6,8 @@ come first. Each window of ``size`` bytes is filed under the smallest hash among
 document falls into runs of windows with one number each. A run that a smaller document id has in
 full is removed at once. A number that several documents use for different runs marks the edges of
 common passages: only the text of those runs is brought together, and there the sorted suffixes
-show which windows are equal.
+show which windows are equal. Where a number has too many runs for one task, their windows are
+compared by a hash of each whole window instead, which spreads them over many tasks.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from rankforge.llm import wordhash as wh
 GRAM = 20
 #: Suffix buckets for each bucket of documents; a sort takes about a hundred bytes per byte of text.
 SUFFIX_BUCKETS = 8
+#: Different runs of one file number, of some 70 bytes each, whose text one task brings together.
+COMMON_RUNS = 20_000
 
 _SENT = "bucket int, settled boolean, docs binary, runs binary, files binary"
-_FOUND = "part int, settled boolean, docs binary, runs binary"
+_FOUND = "part int, settled boolean, docs binary, runs binary, common binary"
 _TEXTS = "bucket int, docs binary, runs binary, lengths binary, texts binary"
+_WINDOWS = "doc long, run long, first int, window long"
 _RANGES = "part int, docs binary, runs binary, firsts binary, lasts binary"
 _KEPT = "doc_id long, n_bytes long, n_removed long, spans array<struct<first:int,last:int>>, kept binary"
 
@@ -108,23 +112,26 @@ def _send_runs(batches: Iterator[pa.RecordBatch], size: int, gram: int, buckets:
         yield from flush()
 
 
-def _compare_runs(table: pa.Table, buckets: int) -> pa.Table:
-    """For one bucket: runs to remove in full, and runs whose text must be compared."""
+def _compare_runs(table: pa.Table, buckets: int, common_runs: int) -> pa.Table:
+    """For one bucket: runs to remove in full, runs whose text must be compared, and common file numbers."""
     open_rows, done = table.filter(pc.invert(table["settled"])), table.filter(table["settled"])
     runs, docs, files, copied, copies = _owners(pk.unpack(open_rows["runs"], np.uint64), pk.unpack(open_rows["docs"], np.int64), pk.unpack(open_rows["files"], np.uint32))
     copied = np.concatenate([copied, pk.unpack(done["runs"], np.uint64)])
     copies = np.concatenate([copies, pk.unpack(done["docs"], np.int64)])
     order = np.argsort(files)
     runs, docs, files = runs[order], docs[order], files[order]
-    starts = pk.group_starts(files)
+    starts, common = pk.group_starts(files), files[:0]
     if len(starts):
+        sizes = np.diff(np.append(starts, len(docs)))
         mixed = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        mixed = np.repeat(mixed, np.diff(np.append(starts, len(docs))))
+        common = files[starts[mixed & (sizes > common_runs)]]
+        mixed = np.repeat(mixed & (sizes <= common_runs), sizes)
         runs, docs = runs[mixed], docs[mixed]
-    out = []
+    names = ["part", "settled", "docs", "runs", "common"]
+    out = [pa.table([pa.array([0], pa.int32()), pa.nulls(1, pa.bool_()), *[pa.nulls(1, pa.binary())] * 2, pa.array([common.tobytes()])], names=names)] if len(common) else []
     for settled, d, r in ((True, copies, copied), (False, docs, runs)):
         packed = pk.pack((d % buckets).astype(np.int32), docs=d, runs=r)
-        out.append(pa.table([packed["bucket"], pa.array(np.full(len(packed["bucket"]), settled), pa.bool_()), packed["docs"], packed["runs"]], names=["part", "settled", "docs", "runs"]))
+        out.append(pa.table([packed["bucket"], pa.array(np.full(len(packed["bucket"]), settled), pa.bool_()), packed["docs"], packed["runs"], pa.nulls(len(packed["bucket"]), pa.binary())], names=names))
     return pa.concat_tables(out)
 
 
@@ -190,6 +197,35 @@ def _sort_bucket(table: pa.Table, size: int, buckets: int) -> pa.Table:
     return pa.table(list(out.values()), names=["part", *list(out)[1:]])
 
 
+def _common_windows(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the runs with a common file number: its place in the run, and its hash."""
+    for batch in batches:
+        for _, _, data, _, files, starts, ends, runs, docs in _runs_of(batch.column("text"), batch.column("doc_id").to_numpy(), size, gram):
+            hit = np.flatnonzero(np.isin(files.astype(np.uint32), common))
+            if len(hit):
+                windows = ends[hit] - starts[hit] - size + 1
+                each = np.repeat(hit, windows)
+                first = np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
+                begin = starts[each] + first
+                hashes = wh.span_hashes(wh.prefix_sums(data.astype(np.uint64) + np.uint64(1)), begin, begin + size)
+                columns = [docs[each], runs[each].view(np.int64), first.astype(np.int32), hashes.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "run", "first", "window"])
+
+
+def _common_ranges(texts: DataFrame, common: np.ndarray, size: int, gram: int, buckets: int) -> DataFrame:
+    """Windows of common file numbers that a smaller document id has, as ranges to remove."""
+    windows = texts.mapInArrow(lambda batches: _common_windows(batches, common, size, gram), _WINDOWS)
+    owners = windows.groupBy("window").agg(F.min("doc").alias("owner"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, runs, first = (batch.column(n).to_numpy() for n in ("doc", "run", "first"))
+            out = pk.pack((docs % buckets).astype(np.int32), docs=docs, runs=runs, firsts=first, lasts=(first + size).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(list(out.values()), ["part", *list(out)[1:]])
+
+    return windows.join(owners, "window").where("doc > owner").select("doc", "run", "first").mapInArrow(pack, _RANGES)
+
+
 def _cut(texts: pa.Table, removals: pa.Table, size: int, gram: int) -> pa.Table:
     """Remove the marked ranges of one bucket of documents."""
     ranged = removals.filter(pc.is_valid(removals["firsts"]))
@@ -231,7 +267,7 @@ def _cut(texts: pa.Table, removals: pa.Table, size: int, gram: int) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def remove_repeated_substrings(docs: DataFrame, size: int = 50, gram: int = GRAM) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, size: int = 50, gram: int = GRAM, common_runs: int = COMMON_RUNS) -> DataFrame:
     """Cut every byte that lies in a string of ``size`` bytes that a smaller ``doc_id`` also has.
 
     Texts are UTF-8 bytes, and strings are judged on the input. Returns one row per document:
@@ -245,13 +281,16 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 50, gram: int = GRAM
     texts = pk.documents(docs)
     buckets = pk.bucket_count(texts)
     sent = texts.mapInArrow(lambda batches: _send_runs(batches, size, gram, buckets), _SENT)
-    found = sent.groupBy("bucket").applyInArrow(lambda table: _compare_runs(table, buckets), _FOUND).checkpoint()
+    found = sent.groupBy("bucket").applyInArrow(lambda table: _compare_runs(table, buckets, common_runs), _FOUND).checkpoint()
     by_part = pk.by_id(texts, buckets).groupBy("part")
     pieces = by_part.cogroup(found.where("not settled").groupBy("part")).applyInArrow(
         lambda left, right: _cut_out(left, right, size, gram, SUFFIX_BUCKETS * buckets), _TEXTS
     )
     ranges = pieces.groupBy("bucket").applyInArrow(lambda table: _sort_bucket(table, size, buckets), _RANGES)
-    removals = ranges.unionByName(found.where("settled").drop("settled"), allowMissingColumns=True)
+    common = [np.frombuffer(r.common, np.uint32) for r in found.where("common is not null").select("common").collect()]
+    if common:
+        ranges = ranges.union(_common_ranges(texts, np.concatenate(common), size, gram, buckets))
+    removals = ranges.unionByName(found.where("settled").drop("settled", "common"), allowMissingColumns=True)
     cut = by_part.cogroup(removals.groupBy("part")).applyInArrow(
         lambda left, right: _cut(left, right, size, gram) if left.num_rows else _EMPTY, _KEPT
     )

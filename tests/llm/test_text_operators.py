@@ -74,6 +74,14 @@ def test_repeated_substrings_are_cut(docs, texts):
         assert bytes(row.kept) == bytes(b for k, b in enumerate(data[i]) if k not in gone[i])
 
 
+def test_a_passage_with_many_surroundings_is_cut(docs, texts):
+    data = {i: t.encode() for i, t in texts.items()}
+    gone = removed_places(data, 50)
+    for i, row in by_id(substring_dedup.remove_repeated_substrings(docs, common_runs=1)).items():
+        assert {k for s in row.spans for k in range(s.first, s.last)} == gone[i]
+        assert bytes(row.kept) == bytes(b for k, b in enumerate(data[i]) if k not in gone[i])
+
+
 def test_suffix_blocks_are_in_order():
     rng = np.random.default_rng(1)
     text = np.concatenate([rng.integers(97, 99, 3000), np.full(500, 97), np.tile([97, 98, 99], 200)]).astype(np.uint8)
