@@ -5,6 +5,10 @@ the token of one function after another until a node is small; there the documen
 exhaustively on their full shingle sets. Two similar sets take the same branch with a probability
 that equals their similarity, so a handful of independent trees finds practically every pair.
 Documents with equal sets are joined first and take part once.
+
+A group of near copies can be larger than any node may be, and branching would split off each copy
+whose own words are minimal. Large nodes are therefore also compared in blocks, one task each, that
+all hold the same few representatives: the documents closest to what most of the node has.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ SIMILARITY = 85
 TREES, FUNCTIONS = 10, 32
 #: Documents in a node that are compared exhaustively.
 NODE_DOCUMENTS = 20_000
+#: Representatives of a large node, at most.
+REPRESENTATIVES = 256
 
 _FACTORS = wh.mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHAPES = "doc_id long, n_shingles long, key long, tokens array<int>"
@@ -88,27 +94,46 @@ def _send_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays(columns, ["key", "tokens", "shingles"])
 
 
+def _blocks(rows: DataFrame, sizes: DataFrame, node_documents: int) -> DataFrame:
+    """Deal the documents of large nodes to blocks, with the node's representatives in each."""
+    half = max(1, node_documents // 2)
+    rows = rows.join(sizes.select("node", F.ceil(F.col("size") / half).cast("int").alias("blocks")), "node")
+    usual = rows.select("node", F.posexplode("tokens").alias("place", "token")).groupBy("node", "place", "token").count()
+    usual = usual.groupBy("node", "place").agg(F.max_by("token", F.struct("count", "token")).alias("token"))
+    usual = usual.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("usual"))
+    agreed = F.size(F.filter(F.zip_with("tokens", "usual.token", lambda a, b: a == b), lambda same: same))
+    slot = F.pmod(F.xxhash64("key"), F.lit(min(REPRESENTATIVES, half))).alias("slot")
+    known = rows.join(usual, "node").select("node", "blocks", slot, "key", agreed.alias("agreed"))
+    chosen = known.groupBy("node", "blocks", "slot").agg(F.max_by("key", F.struct("agreed", "key")).alias("key"))
+    everywhere = chosen.select("node", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    dealt = rows.select("node", "key", F.pmod(F.xxhash64("key", "node"), F.col("blocks")).cast("int").alias("block"))
+    return dealt.union(everywhere).select(F.xxhash64("node", "block").alias("node"), "key").distinct()
+
+
 def chosen_nodes(shapes: DataFrame, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
     """``node`` and ``key`` of the documents that meet in a small node of some tree.
 
-    Nodes that hold the same documents in several trees are kept once.
+    Nodes that hold the same documents in several trees are kept once. Those that are large after
+    the first function, or still after the last, are also dealt to blocks.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = shapes.select("key", "tokens", tree).withColumn("node", F.xxhash64("tree"))
     small = None
     for depth in range(FUNCTIONS):
-        chosen = F.get("tokens", (F.col("tree") * 3 + depth * 5) % FUNCTIONS)
+        # Trees share no function in their first three steps.
+        chosen = F.get("tokens", (F.col("tree") + depth * 11) % FUNCTIONS)
         rows = rows.withColumn("node", F.xxhash64("node", chosen))
         sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members")).where("size > 1").checkpoint()
-        # After the last function a node holds sets that agree everywhere.
-        fits = F.col("size") <= (node_documents if depth + 1 < FUNCTIONS else 1 << 62)
+        fits = F.col("size") <= node_documents
         distinct = sizes.where(fits).groupBy("size", "members").agg(F.min("node").alias("node"))
         met = rows.join(distinct.select("node"), "node").select("node", "key")
         small = met if small is None else small.union(met)
         large = sizes.where(~fits).select("node")
         if large.isEmpty():
             return small
-        rows = rows.join(large, "node")
+        rows = rows.join(large, "node").checkpoint()
+        if depth in (0, FUNCTIONS - 1):
+            small = small.union(_blocks(rows, sizes.where(~fits), node_documents))
     return small
 
 

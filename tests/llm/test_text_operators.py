@@ -118,6 +118,15 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles[r.doc_id]) for r in found.values())
 
 
+def test_a_group_many_times_larger_than_a_node_stays_whole(spark):
+    words = [f"w{i}" for i in range(80)]
+    # Copies are similar to the first text, but most are not similar enough to each other.
+    rows = [(0, " ".join(words)), *((i, " ".join([*words[: i % 70 + 5], f"new{i}", *words[i % 70 + 6 :]])) for i in range(1, 500))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, node_documents=100).groupBy("component_id").count().collect()
+    assert [(r.component_id, r["count"]) for r in found] == [(0, 500)]
+
+
 def test_pipeline_drops_documents_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
     changed = ["new" if i in (20, 60) else w for i, w in enumerate(words)]  # 90 of 110 runs are common
