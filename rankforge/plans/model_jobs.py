@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators import tuning as TU
 from rankforge.operators.clean import clean_rows
+from rankforge.operators.cross_products import LINEAR
 from rankforge.operators.features import collect_levels, indicator_columns
 from rankforge.operators.metrics import grouped_auc
 from rankforge.operators.models import (
@@ -227,12 +228,13 @@ def custom_model_scores_job(spark: SparkSession, base: str, category: str = "x28
 def cv_frame(spark: SparkSession, base: str, recipe: str, kind: str, runs: int, folds: int):
     t = Inputs(spark, base)
     fs = prepared_feature_set(spark, t, recipe)
-    return fs, TU.with_folds(fs.split("train", VARIANT[kind]), runs, folds)
+    return fs, TU.with_folds(fs.split("train", VARIANT[kind]), runs, folds, arrays=kind in LINEAR)
 
 
 def out_of_fold_predictions(spark: SparkSession, base: str, out: str, kind: str = "ridge", params=None, runs: int = 1, folds: int = 9) -> DataFrame:
     """Out-of-fold scores of every train-split row, written partitioned by rep and fold."""
-    fs, framed = cv_frame(spark, base, "feat3", kind, runs, folds)
+    fs = prepared_feature_set(spark, Inputs(spark, base), "feat3")
+    framed = TU.with_folds(fs.split("train", VARIANT[kind]), runs, folds)
     oof = TU.out_of_fold_predictions(framed, fs.columns, ModelSpec(kind, params or {}), runs, folds, vectors=True)
     oof.write.mode("errorifexists").partitionBy("rep", "fold").parquet(out)
     back = spark.read.parquet(out)
@@ -247,8 +249,10 @@ def out_of_fold_predictions_job(spark: SparkSession, base: str) -> DataFrame:
 def cross_validate_job(spark: SparkSession, base: str, kind: str = "ridge", runs: int = 1, folds: int = 9) -> DataFrame:
     """Mean and population std of fold AUC for ridge over 1 x 9 folds."""
     fs, framed = cv_frame(spark, base, "feat3", kind, runs, folds)
-    oof = TU.out_of_fold_predictions(framed, fs.columns, ModelSpec(kind, {}), runs, folds, vectors=True)
-    return TU.cv_scores(oof)
+    _, score = TU.score_trials(framed, fs.columns, kind, runs, folds, vectors=True)
+    found = [tuple(r[c] for c in ("folds", "auc_mean", "auc_std")) for r in score([{}])]
+    framed.unpersist()
+    return spark.createDataFrame(found, "folds long, auc_mean double, auc_std double")
 
 
 def repeated_holdout_job(spark: SparkSession, base: str, times: int = 10, c: float = 1.0) -> DataFrame:
@@ -265,10 +269,10 @@ def param_sweep_job(
 ) -> DataFrame:
     """Cross-validated AUC (1 x 9 folds) at each value of one parameter, best first."""
     fs, framed = cv_frame(spark, base, "feat3", kind, 1, 9)
-    rows = []
-    for value in TU.grid_values(start, end, step):
-        r = TU.cv_scores(TU.out_of_fold_predictions(framed, fs.columns, ModelSpec(kind, {param: value}), vectors=True)).first()
-        rows.append((value, r["auc_mean"], r["auc_std"]))
+    _, score = TU.score_trials(framed, fs.columns, kind, vectors=True)
+    values = TU.grid_values(start, end, step)
+    rows = [(v, r["auc_mean"], r["auc_std"]) for v, r in zip(values, score([{param: v} for v in values]), strict=True)]
+    framed.unpersist()
     out = spark.createDataFrame(rows, "value double, auc_mean double, auc_std double")
     return out.orderBy(F.desc("auc_mean"), "value")
 
@@ -279,7 +283,9 @@ def tune_solution(spark: SparkSession, base: str, solution: str, log_path: str,
     kind, recipe = solution_model(solution)
     space = space or SEARCH_SPACES[kind if kind in SEARCH_SPACES else "trees"]
     fs, framed = cv_frame(spark, base, recipe, kind, 1, 9)
-    return TU.param_search(spark, framed, fs.columns, kind, solution, space, log_path, n, seed, vectors=True)
+    log = TU.param_search(spark, framed, fs.columns, kind, solution, space, log_path, n, seed, vectors=True)
+    framed.unpersist()
+    return log
 
 
 def tune_solution_job(spark: SparkSession, base: str, solution: str = "ridge_feat1", n: int = 100) -> DataFrame:
