@@ -9,18 +9,16 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.operators import boosting
 from rankforge.operators import tuning as TU
 from rankforge.operators.clean import clean_rows
 from rankforge.operators.cross_products import LINEAR
 from rankforge.operators.features import collect_levels, indicator_columns
-from rankforge.operators.metrics import grouped_auc
 from rankforge.operators.models import (
     DEFAULTS,
-    TREE_MISSING_FILL,
     VARIANT,
     CustomModel,
     ModelSpec,
@@ -293,48 +291,16 @@ def tune_solution_job(spark: SparkSession, base: str, solution: str = "ridge_fea
     return tune_solution(spark, base, solution, work_dir(spark, "trial-log"), n)
 
 
-def boosting_curve(spark: SparkSession, base: str, rounds: int = 600, chunk: int = 25, **params) -> DataFrame:
-    """Train and validation AUC of the first r trees for r = 1..rounds.
-
-    The margin after r trees is the running sum of tree outputs times tree weights. Trees are
-    applied in chunks; each chunk adds its running margins as rows (round, margin), and all
-    rounds are scored by one grouped AUC query.
-    """
-    t = Inputs(spark, base)
-    fs = prepared_feature_set(spark, t, "feat3")
-    spec = ModelSpec("trees", {**params, "rounds": rounds})
-    model, _ = fit_trees(fs.split("train", "raw"), fs.columns, spec, vectors=True)
-    rows = fs.frame("raw").filter(F.col("split").isin("train", "train_valid"))
-    data = rows.select("split", KEY, "y", "features").withColumn("_m", F.lit(0.0))
-    data = data.checkpoint(eager=True)
-    weights = model.treeWeights
-    trees = model.trees
-    curves = []
-    for start in range(0, len(trees), chunk):
-        cur = data
-        names = []
-        for i in range(start, min(start + chunk, len(trees))):
-            tree = trees[i].copy()
-            tree.setFeaturesCol("features").setPredictionCol(f"_t{i}")
-            cur = tree.transform(cur)
-            names.append(i)
-        margins = []
-        acc = F.col("_m")
-        for i in names:
-            acc = acc + F.lit(float(weights[i])) * F.col(f"_t{i}")
-            margins.append(F.struct(F.lit(i + 1).alias("round"), acc.alias("margin")))
-        step = cur.select("split", KEY, "y", "features", acc.alias("_m"), F.explode(F.array(*margins)).alias("_r"))
-        step = step.checkpoint(eager=True)
-        curves.append(step.select("split", "y", "_r.round", "_r.margin"))
-        data = step.select("split", KEY, "y", "features", "_m").dropDuplicates([KEY, "split"])
-    allr = curves[0]
-    for c in curves[1:]:
-        allr = allr.unionByName(c)
-    aucs = grouped_auc(allr, ["split", "round"], "margin", "y", buckets=1)
+def boosting_curve(spark: SparkSession, base: str, rounds: int = 600, **params) -> DataFrame:
+    """``round, train_auc, valid_auc``: AUC of the first r trees for r = 1..rounds on the rows that
+    they were fitted on and on the held-out ones."""
+    fs = prepared_feature_set(spark, Inputs(spark, base), "feat3")
+    model, _ = fit_trees(fs.split("train", "raw"), fs.columns, ModelSpec("trees", {**params, "rounds": rounds}), vectors=True)
+    aucs = boosting.boosting_curve(fs.frame("raw"), boosting.Trees(model, work_dir(spark, "boosted-trees")), ["train", "train_valid"])
     return aucs.groupBy("round").agg(
         F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"),
         F.max(F.when(F.col("split") == "train_valid", F.col("auc"))).alias("valid_auc"),
-    ).select(F.col("round").cast("int"), "train_auc", "valid_auc")
+    )
 
 
 def boosting_curve_job(spark: SparkSession, base: str) -> DataFrame:
