@@ -72,10 +72,12 @@ def fingerprints(docs: DataFrame, k: int = WORDS) -> DataFrame:
 
 
 def following_ids(ids: DataFrame, per_part: int = IDS_PER_PART) -> DataFrame:
-    """Add ``next_id`` to distinct ``doc_id``s: the next larger one, and the first after the last."""
-    low, high, count = ids.where(F.col("doc_id") != pk.LAST_ID).agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * per_part // max(count, 1))
-    parted = ids.withColumn("part", F.floor(F.col("doc_id") / F.lit(width)))
+    """Add ``next_id`` to distinct ``doc_id``s: the next larger one, and the first after the last.
+
+    Ids are cut into ranges of about ``per_part``, however far apart they are."""
+    ranges = ids.repartitionByRange(max(1, ids.count() // per_part), "doc_id")
+    # Written once: another run could cut the ranges elsewhere.
+    parted = ranges.withColumn("part", F.spark_partition_id()).checkpoint()
     firsts = parted.groupBy("part").agg(F.min("doc_id").alias("first"))
     every = Window.orderBy("part")  # one row for each part
     beyond = firsts.select("part", F.coalesce(F.lead("first").over(every), F.min("first").over(every)).alias("beyond"))
