@@ -1,11 +1,12 @@
 """Find and remove personal data, and terms that give it away.
 
 Addresses and numbers are found by their form. Each such value is an entity to protect, and the
-corpus tells which terms reveal it: a term discloses an entity if seeing the term makes the entity
-nearly certain, that is if their pointwise mutual information reaches a large part of the entity's
-own information content. Terms above the threshold are generalised, those far above it removed.
-Every entity is judged, also one that the corpus has once: a term counts as seen once more without
-the entity than it was, which weighs much against one meeting and little against many.
+corpus tells which terms reveal it: a term discloses an entity if seeing the term leaves little
+uncertainty about it. A probability of one quarter leaves two bits; such terms are generalised, and
+terms that leave one bit or less removed. Text without the term or the entity changes nothing, so the
+limits mean the same in a corpus of any size. Every entity is judged, also one that the corpus has
+once: a term counts as seen once more without the entity than it was, which weighs much against one
+meeting and little against many.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from rankforge.llm.secrets import span_text
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "term", "removed")
-#: Share of an entity's information that a term gives away when it is generalised, and removed.
-GENERALISE, REMOVE = 0.9, 0.97
+#: Probability of an entity, given a term, from which the term is generalised, and removed.
+GENERALISE, REMOVE = 0.25, 0.5
 #: Characters on each side of an entity that are its context.
 CONTEXT = 60
 #: Disclosing terms that one pass over the texts looks for.
@@ -69,7 +70,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, first, last) of everything that has the form of personal data."""
     found = [(0, *span) for span in find_emails(text)] if "@" in text else []
     if _DIGIT.search(text):
-        found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -146,7 +147,7 @@ def _counts_of(left: pa.Table, right: pa.Table) -> pa.Table:
 
 
 def disclosing_terms(docs: DataFrame, generalise: float = GENERALISE) -> DataFrame:
-    """Terms that reveal a protected entity: ``term`` and ``share``, the part of its information.
+    """Terms that reveal a protected entity: ``term`` and ``share``, how likely it makes the entity.
 
     Occurrences near the entity and in the whole corpus are counted alike, copies included.
     """
@@ -157,11 +158,7 @@ def disclosing_terms(docs: DataFrame, generalise: float = GENERALISE) -> DataFra
     letters = texts.select(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ").alias("text"))
     counts = letters.mapInArrow(_count_words, "bucket int, counts binary, words binary")
     totals = pairs.select("word", bucket.alias("bucket")).distinct().groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(_counts_of, "word long, total long")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
-    known = F.log(F.col("together") / (F.greatest("total", "together") + 1))
-    alone = F.log(F.col("seen") / F.lit(float(size)))
-    shares = pairs.join(totals, "word").join(entities, "entity").withColumn("share", 1 - known / alone)
+    shares = pairs.join(totals, "word").withColumn("share", F.col("together") / (F.greatest("total", "together") + 1))
     return shares.where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share"))
 
 

@@ -263,3 +263,25 @@ def test_empty_tables_give_empty_results(spark):
         language_model.score_documents(empty, F.lit(False), work_dir(spark, "empty-model")),
     ):
         assert result.count() == 0
+
+
+def test_long_runs_of_digits_are_no_address(spark):
+    texts = ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "0.00.000.0000", "256.1.1.1"]
+    assert [personal_data.base_spans(t) for t in texts] == [[(1, 0, 5006)], [], [(1, 0, 13)], []]
+
+
+def test_unrelated_text_discloses_nothing_more(spark):
+    # The people and addresses are made up for this test.
+    rows = ["Yesterday Quillfeather wrote from q1@mail.com", "a rare word, wildly, beside z2@mail.com", *["wildly rare birds sing"] * 4]
+    padded = [*rows, *["other words stand here, none of them near an address " * 40] * 200]
+    found = [
+        {r.term: r.share for r in personal_data.disclosing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        for texts in (rows, padded)
+    ]
+    assert found[0] == found[1] and "quillfeather" in found[0] and "wildly" not in found[0]
+
+
+def test_next_document_however_far_apart_ids_are(spark):
+    ids = [1, 10**18, -5, 7, 8, 9, 10**18 + 1]
+    found = syncmers.following_ids(spark.createDataFrame([(i,) for i in ids], "doc_id long"), per_part=2).collect()
+    assert {r.doc_id: r.next_id for r in found} == dict(zip(sorted(ids), sorted(ids)[1:] + [-5]))
