@@ -6,14 +6,18 @@ exhaustively on their full shingle sets. Two similar sets take the same branch w
 that equals their similarity, so a handful of independent trees finds practically every pair.
 Documents with equal sets are joined first and take part once.
 
-A group of near copies can be larger than any node may be, and branching would split off each copy
-whose own words are minimal. Large nodes are therefore also compared in blocks, one task each, that
-all hold the same few representatives: the documents closest to what most of the node has.
+A group can be larger than any node may be: pages that share a template, or near copies of one text.
+Each further branching would lose some pairs, so large nodes fork: their documents also take a branch
+of a second function, in as many nodes as the branching made them smaller. A pair then meets about as
+often below a large node as it would in it, and the number of rows stays level. Near copies of one text
+hardly ever part, so large nodes are also compared in blocks, one task each, that all hold the same few
+representatives: the documents closest to what most of the node has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from rankforge.llm import packing as pk
 from rankforge.llm import wordhash as wh
 from rankforge.llm.components import connected_components
+from rankforge.llm.vectors import written
 
 SHINGLE = 5
 #: Link documents with 100 * intersection >= SIMILARITY * union.
@@ -30,7 +35,10 @@ SIMILARITY = 85
 #: Independent trees, and minwise hash functions that each takes in an order of its own.
 TREES, FUNCTIONS = 10, 32
 #: Documents in a node that are compared exhaustively.
-NODE_DOCUMENTS = 20_000
+NODE_DOCUMENTS = 4_000
+#: Share of large nodes that fork, at most; with it, a pair that just reaches the similarity meets in
+#: more nodes below, on average, than were lost in branching.
+FORKS = 0.35
 #: Representatives of a large node, at most.
 REPRESENTATIVES = 256
 
@@ -117,24 +125,72 @@ def chosen_nodes(shapes: DataFrame, node_documents: int = NODE_DOCUMENTS) -> Dat
     the first function, or still after the last, are also dealt to blocks.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = shapes.select("key", "tokens", tree).withColumn("node", F.xxhash64("tree"))
-    small = None
+    rows = shapes.select("key", "tokens", tree, F.lit(shapes.count()).alias("above")).withColumn("node", F.xxhash64("tree"))
+    small, done = [], 0  # parts, of which so many are written
     for depth in range(FUNCTIONS):
         # Trees share no function in their first three steps.
         chosen = F.get("tokens", (F.col("tree") + depth * 11) % FUNCTIONS)
-        rows = rows.withColumn("node", F.xxhash64("node", chosen))
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members")).where("size > 1").checkpoint()
+        rows = rows.withColumn("node", F.xxhash64("node", "tree", chosen))
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members"), F.first("above").alias("above"))
+        sizes = sizes.where("size > 1").checkpoint()
         fits = F.col("size") <= node_documents
         distinct = sizes.where(fits).groupBy("size", "members").agg(F.min("node").alias("node"))
-        met = rows.join(distinct.select("node"), "node").select("node", "key")
-        small = met if small is None else small.union(met)
-        large = sizes.where(~fits).select("node")
+        small.append(rows.join(distinct.select("node"), "node").select("node", "key"))
+        large = sizes.where(~fits)
         if large.isEmpty():
-            return small
-        rows = rows.join(large, "node").checkpoint()
+            break
         if depth in (0, FUNCTIONS - 1):
-            small = small.union(_blocks(rows, sizes.where(~fits), node_documents))
-    return small
+            small.append(_blocks(rows.join(large.select("node"), "node"), large, node_documents))
+        small[done:] = [written(part, "small-nodes") for part in small[done:]]
+        done = len(small)
+        # A table, as checkpoints would hand on all that the planner concluded in earlier steps.
+        rows = written(_fork(rows.drop("above").join(large.select("node", "size", "above"), "node")), "large-nodes")
+    return reduce(DataFrame.union, small)
+
+
+def _fork(rows: DataFrame) -> DataFrame:
+    """The documents of large nodes, some of which go on in a second tree as well."""
+    share = F.least(F.lit(FORKS), F.col("above") / F.col("size") - 1)
+    forks = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)
+    other = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1 << 20)).cast("int")
+    trees = F.when(forks, F.array(F.col("tree"), other)).otherwise(F.array("tree"))
+    return rows.withColumn("tree", F.explode(trees)).withColumn("above", F.col("size")).drop("size")
+
+
+def least_agreement(similarity: int) -> float:
+    """Minwise functions on which two sets of this similarity agree, but for one pair in a million."""
+    share = similarity / 100
+    return FUNCTIONS * share - 5 * (FUNCTIONS * share * (1 - share)) ** 0.5
+
+
+class CommonShingles:
+    """How many shingles each set of a node shares with every other.
+
+    An inverted list says which sets hold a rare shingle. Those that many sets hold, such as the text of
+    a template, form a matrix, multiplied for some sets at a time."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        size = np.array([len(s) for s in sets])
+        shingles, place = np.unique(np.concatenate(sets), return_inverse=True)
+        held, owner = np.bincount(place, minlength=len(shingles)), np.repeat(np.arange(len(sets), dtype=np.int32), size)
+        frequent = held > max(8, len(sets) // 16)
+        column = np.cumsum(frequent) - 1
+        self.matrix = np.zeros((len(sets), int(frequent.sum())), np.float32)
+        self.matrix[owner[frequent[place]], column[place[frequent[place]]]] = 1
+        rare = ~frequent[place]
+        self.holders = owner[rare][np.argsort(place[rare], kind="stable")]
+        self.starts = np.append(0, np.cumsum(np.where(frequent, 0, held)))
+        self.lists = np.split(place, np.cumsum(size)[:-1])
+        self.block, self.products = -1, self.matrix
+
+    def of(self, i: int) -> np.ndarray:
+        if i // 128 != self.block:
+            self.block = i // 128
+            self.products = self.matrix[128 * self.block : 128 * self.block + 128] @ self.matrix.T
+        first, last = self.starts[self.lists[i]], self.starts[self.lists[i] + 1]
+        lengths = last - first
+        at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return self.products[i % 128].astype(np.int64) + np.bincount(self.holders[at], minlength=len(self.lists))
 
 
 def link_sets(keys: np.ndarray, tokens: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -143,20 +199,21 @@ def link_sets(keys: np.ndarray, tokens: np.ndarray, sets: list[np.ndarray], simi
     Each set is compared with all later ones that it is not joined with yet.
     """
     size = np.array([len(s) for s in sets])
-    group, links = np.arange(len(keys)), []
+    group, links, every = np.arange(len(keys)), [], None
     for i in range(len(keys) - 1):
         later = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
-        if not len(later):
-            continue
         fit = 100 * np.minimum(size[later], size[i]) >= similarity * np.maximum(size[later], size[i])
-        # Similar sets agree on most functions: fewer than half is out of reach for them.
-        fit &= 2 * (tokens[later] == tokens[i]).sum(axis=1) >= FUNCTIONS
-        for j in later[fit]:
+        later = later[fit]
+        later = later[(tokens[later] == tokens[i]).sum(axis=1) >= least_agreement(similarity)]
+        if len(later) > 8:
+            every = every or CommonShingles(sets)
+            common = every.of(i)[later]
+        else:
+            common = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for j in later], int)
+        for j in later[100 * common >= similarity * (size[i] + size[later] - common)]:
             if group[j] != group[i]:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= similarity * (size[i] + size[j] - common):
-                    links.append((int(keys[i]), int(keys[j])))
-                    group[group == group[j]] = group[i]
+                links.append((int(keys[i]), int(keys[j])))
+                group[group == group[j]] = group[i]
     return links
 
 
@@ -189,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     members = chosen_nodes(classes.select("key", "tokens"), node_documents).checkpoint()
     holders = classes.select("doc_id", "key").join(members.select("key").distinct(), "key").select("doc_id").distinct()
     sets = texts.join(holders, "doc_id", "left_semi").mapInArrow(lambda batches: _send_sets(batches, shingle), _SETS).dropDuplicates(["key"])
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(pk.bucket_count(docs), 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     met = members.join(sets, "key").withColumn("bucket", F.pmod(F.col("node"), F.lit(buckets)))
     links = met.groupBy("bucket").applyInArrow(lambda table: _link_nodes(table, similarity), _LINKS)
     joined = connected_components(links)

@@ -285,3 +285,24 @@ def test_next_document_however_far_apart_ids_are(spark):
     ids = [1, 10**18, -5, 7, 8, 9, 10**18 + 1]
     found = syncmers.following_ids(spark.createDataFrame([(i,) for i in ids], "doc_id long"), per_part=2).collect()
     assert {r.doc_id: r.next_id for r in found} == dict(zip(sorted(ids), sorted(ids)[1:] + [-5]))
+
+
+def test_pairs_among_many_pages_of_one_template_are_found(spark):
+    """800 pages share a template, three quarters of each page; each has one near copy of its own."""
+    rng, template, rows = random.Random(2), " ".join(f"t{i}" for i in range(230)), []
+    for page in range(400):
+        own = [f"p{page}w{i}" for i in range(40)]
+        edited = [*own[:-1], "edit"]
+        rows += [(2 * page, f"{template} {' '.join(own)}"), (2 * page + 1, f"{template} {' '.join(edited)} {rng.random()}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicates(docs, similarity=95, node_documents=80))
+    assert all(r.component_id in (i, i - i % 2) for i, r in found.items())
+    assert sum(found[i].component_id == i - 1 for i in range(1, 800, 2)) >= 0.95 * 400
+
+
+def test_common_shingles_of_a_node_are_counted_exactly():
+    rng = np.random.default_rng(0)
+    sets = [np.unique(rng.integers(0, 400, rng.integers(1, 150)).astype(np.uint32) ** 2 // 90) for _ in range(200)]
+    common = near_dedup.CommonShingles(sets)
+    for i in (0, 5, 127, 128, 199):
+        assert common.of(i).tolist() == [len(np.intersect1d(sets[i], s)) for s in sets]
