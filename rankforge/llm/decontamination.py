@@ -1,8 +1,10 @@
 """Find passages of test items in training documents, edited copies included.
 
-Each test item is known by all of its runs of a few words, so that any run that an edited copy left
-whole leads to it. They join passages of the documents to items, and a Smith-Waterman alignment of
-the words then scores how much of the item a passage holds, whatever was changed, added or left out.
+Each test item is known by its rare runs of a few words. A first pass counts in how many documents
+each run stands; phrases that stand in far more documents than the item's rarest one are left out, and
+all others kept, so that any rare run that an edited copy left whole leads to the item. They join
+passages of the documents to items, and a Smith-Waterman alignment of the words then scores how much of
+the item a passage holds, whatever was changed, added or left out.
 Passages that have too few of the item's words for the least score are not aligned.
 """
 
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from rankforge.llm import wordhash as wh
 
 #: Words in a seed.
 SEED = 4
+#: A seed is common if it stands in this many times more documents than the item's rarest seed that the
+#: corpus has, and in more than this share of all documents.
+COMMON_TIMES, COMMON_SHARE = 20, 1e-4
 #: Least part of an item that a passage must hold: matches less changes, over the item's words.
 LEAST_SCORE = 0.5
 #: Test items that one pass over the documents looks for.
@@ -72,6 +78,18 @@ class SeedTable:
             places.append(starts - at[own])
         self.seeds, self.items, self.places = map(np.concatenate, (hashes, items, places))
         order = np.argsort(self.seeds, kind="stable")
+        self._take(order)
+
+    def keep_rare(self, counts: np.ndarray, documents: int) -> None:
+        """Leave out common seeds, given in how many documents each one stands. An item that is itself
+        copied often has no rare seeds and keeps those that stand in little more than its copies."""
+        rarest = np.full(len(self.words), np.iinfo(np.int64).max)
+        present = counts > 0
+        np.minimum.at(rarest, self.items[present], counts[present])
+        limit = np.maximum(COMMON_TIMES * rarest[self.items[present]], COMMON_SHARE * documents)
+        self._take(np.flatnonzero(present)[counts[present] <= limit])
+
+    def _take(self, order: np.ndarray) -> None:
         self.seeds, self.items, self.places = self.seeds[order], self.items[order], self.places[order]
         # A small table of the low bits settles nearly all other runs without a search.
         self.filter = np.zeros(1 << 20, bool)
@@ -85,6 +103,27 @@ class SeedTable:
         return np.repeat(maybe, times), np.repeat(low - (np.cumsum(times) - times), times) + np.arange(int(times.sum()))
 
 
+def _count_seeds(texts: DataFrame, shared: Broadcast, seed: int) -> np.ndarray:
+    """In how many documents each seed of the table stands."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value.seeds), np.int64)
+        for batch in batches:
+            for _, _, data, offsets in wh.text_slices(batch.column(0)):
+                words, at = _word_runs(data, offsets)
+                runs, starts = wh.window_hashes(words, at, seed)
+                run, hit = shared.value.hits(runs)
+                text = np.searchsorted(at, starts[run], "right") - 1
+                total += np.bincount(np.unique(np.stack([text, hit]), axis=1)[1], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "n"])
+
+    out = np.zeros(len(shared.value.seeds), np.int64)
+    for row in texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toLocalIterator():
+        out[row["place"]] = row["n"]
+    return out
+
+
 def _find(batches: Iterator[pa.RecordBatch], table: SeedTable, seed: int, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, found = batch.column("doc_id").to_numpy(), []
@@ -129,22 +168,23 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: fl
 
     Null and empty texts hold nothing, and items of fewer than ``seed`` words have no seeds, so
     nothing matches them. Repeated items count as one each. Documents without an id are found too,
-    with a null ``doc_id``. Other columns are ignored. The documents are read once for every
-    ITEMS_PER_PASS items.
+    with a null ``doc_id``. Of equally good passages the first counts. Other columns are ignored. The
+    documents are read twice for every ITEMS_PER_PASS items.
     """
     texts = pk.documents(docs).withColumn("text", F.lower("text"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    found = texts.sparkSession.createDataFrame([], _MATCHES)
+    found, documents = texts.sparkSession.createDataFrame([], _MATCHES), texts.count()
     for number in range(passes):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).toPandas()
         if own.empty:
             continue
         table = SeedTable(own["item_id"].fillna(-1).astype("int64").tolist(), own["text"].tolist(), seed)
+        table.keep_rare(_count_seeds(texts, texts.sparkSession.sparkContext.broadcast(table), seed), documents)
         shared = texts.sparkSession.sparkContext.broadcast(table)
         found = found.union(texts.mapInArrow(lambda batches, shared=shared: _find(batches, shared.value, seed, least_score), _MATCHES))
-    best = found.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("first", "last", "score"), "score").alias("best"))
-    return best.select(pk.real_id(), "item_id", "best.*")
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (-F.col("first")).alias("earliest"), "last")).alias("best"))
+    return best.select(pk.real_id(), "item_id", (-F.col("best.earliest")).alias("first"), "best.last", "best.score")
 
 
 def decontamination_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -306,3 +306,34 @@ def test_common_shingles_of_a_node_are_counted_exactly():
     common = near_dedup.CommonShingles(sets)
     for i in (0, 5, 127, 128, 199):
         assert common.of(i).tolist() == [len(np.intersect1d(sets[i], s)) for s in sets]
+
+
+def plain_alignment(passage, item):
+    """Best score of any local alignment, cell by cell."""
+    best, above = 0, [0] * (len(passage) + 1)
+    for word in item:
+        row = [0]
+        for i, other in enumerate(passage):
+            row.append(max(0, above[i] + (1 if word == other else -1), above[i + 1] - 1, row[i] - 1))
+        best, above = max(best, *row), row
+    return best / len(item)
+
+
+def test_contaminated_documents_equal_aligning_every_pair(spark):
+    """Common phrases lead to no item by themselves; edited copies are found, one item copied often."""
+    rng = random.Random(8)
+    items = [[rng.choice("abcdefgh") + str(rng.randrange(30)) for _ in range(30)] for _ in range(6)]
+    items = [[*item[:10], "as", "a", "matter", "of", "fact", *item[10:]] for item in items]
+    docs = [["as", "a", "matter", "of", "fact", str(i)] for i in range(150)] + [items[0]] * 40
+    for item in items:
+        for changes in (0, 3, 6, 9, 14):
+            copy = [w if i not in rng.sample(range(35), changes) else "new" for i, w in enumerate(item)]
+            docs.append([*("x" * rng.randrange(1, 9) for _ in range(12)), *copy, "end"])
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    found = decontamination.contaminated_passages(frame, spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    scores = {(d, i): plain_alignment(doc, item) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    want = {pair: score for pair, score in scores.items() if score >= decontamination.LEAST_SCORE}
+    assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == pytest.approx(want)
+    table = decontamination.SeedTable([1], ["one two three four five six"])
+    table.keep_rare(np.array([0, 3, 900]), 1000)
+    assert len(table.seeds) == 1
