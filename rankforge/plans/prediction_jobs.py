@@ -139,10 +139,18 @@ def standardize_predictions_job(spark: SparkSession, base: str) -> DataFrame:
     return standardized(Inputs(spark, base)).select("member", "stage", "rep", "fold", "uid", "z")
 
 
-def align_predictions_job(spark: SparkSession, base: str, stage: str = "test", rep: int = 0) -> DataFrame:
-    """Current scores of all members side by side per uid, NULL where a member lacks it."""
+def align_predictions(spark: SparkSession, base: str, out: str, stage: str = "test", rep: int = 0) -> DataFrame:
+    """Current scores of all members side by side per uid, NULL where a member lacks it. Members that
+    lack rows are reported, with how many, in the table ``out/members_lacking_rows``."""
     t = Inputs(spark, base)
-    return P.align_predictions(P.current_predictions(t.predictions), t.labels, stage, rep)
+    current = P.current_predictions(t.predictions)
+    P.members_lacking_rows(current, stage, rep).write.parquet(f"{out}/members_lacking_rows")
+    return P.align_predictions(current, t.labels, stage, rep)
+
+
+def align_predictions_job(spark: SparkSession, base: str) -> DataFrame:
+    """The members' test scores lined up per applicant."""
+    return align_predictions(spark, base, work_dir(spark, "aligned-predictions"))
 
 
 def prediction_coverage_job(spark: SparkSession, base: str) -> DataFrame:

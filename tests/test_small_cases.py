@@ -307,3 +307,11 @@ def test_distance_of_feature_distributions(spark):
     catalog = spark.createDataFrame([("a", "numeric"), ("b", "category")], "feature string, type string")
     found = {r["feature"]: r for r in profile.feature_drift(spark.createDataFrame(rows, "split string, a double, b int"), catalog, ["a", "b"]).collect()}
     assert found["a"]["distance"] == 0.5 and found["b"]["distance"] == 0.5 and found["b"]["train_values"] == 3
+
+
+def test_members_without_shared_rows_or_spread_have_no_correlation(spark):
+    rows = [("a", 1, 0.2), ("a", 2, 0.9), ("b", 3, 0.4), ("b", 4, 0.1), ("c", 1, 0.7), ("c", 2, 0.7), ("c", 3, 0.1)]
+    df = spark.createDataFrame([(m, 0, u, p) for m, u, p in rows], "member string, rep int, uid long, pred double")
+    got = {(r.member_a, r.member_b): (r.rows, r.r) for r in E.member_correlation(df).collect()}
+    assert got == {("a", "b"): (0, None), ("a", "c"): (2, None), ("b", "c"): (1, None)}
+    assert E.member_correlation(df.limit(0)).collect() == []

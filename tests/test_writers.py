@@ -1,13 +1,14 @@
 """Submissions and the prediction table keep every row and every other writer's update."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
 from rankforge.operators.ensemble import gated_fallback
 from rankforge.operators.trials import union_trial_logs
 from rankforge.plans.model_jobs import member_spec
-from rankforge.plans.prediction_jobs import upsert_predictions
+from rankforge.plans.prediction_jobs import align_predictions, upsert_predictions
 from rankforge.sources.paths import work_dir
 from rankforge.sources.sinks import read_submission, write_submission
 
@@ -56,3 +57,17 @@ def test_old_flat_trial_log_gives_only_numeric_parameters(spark):
 def test_rounds_in_a_solution_name_are_used():
     assert member_spec("trees_r_feat3_rounds1520")[0].params["rounds"] == 1520
     assert member_spec("trees_feat0")[0].params["rounds"] == 200
+
+
+def test_alignment_reports_members_that_lack_rows(spark):
+    """Made-up scores: member b lacks one of three applicants."""
+    folder = tempfile.mkdtemp(prefix="rankforge-align-")
+    rows = [("a", u, 0.5) for u in (1, 2, 3)] + [("b", u, 0.1) for u in (1, 3)]
+    preds = spark.createDataFrame(rows, "member string, uid long, pred double").selectExpr(
+        "member", "'test' as stage", "0 as rep", "cast(null as int) as fold", "uid", "pred", "timestamp '2016-03-01 00:00:00' as written_at"
+    )
+    preds.write.parquet(f"{folder}/member_predictions.parquet")
+    spark.createDataFrame([(1, 1)], "uid long, y int").write.parquet(f"{folder}/train_labels.parquet")
+    got = {r.uid: r.preds for r in align_predictions(spark, folder, f"{folder}/out").collect()}
+    assert got == {1: [0.5, 0.1], 2: [0.5, None], 3: [0.5, 0.1]}
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/out/members_lacking_rows").collect()] == [("b", 3, 1)]
