@@ -48,6 +48,12 @@ class FitSums:
     @staticmethod
     def of(rows: DataFrame, typical: dict[str, float], categories: list[str]) -> FitSums:
         """From labelled feature rows; each must have a ``y``."""
+        return FitSums.of_groups(rows, typical, categories, [])[()]
+
+    @staticmethod
+    def of_groups(rows: DataFrame, typical: dict[str, float], categories: list[str], groups: list[str]) -> dict[tuple, FitSums]:
+        """The same for each combination of the integer columns ``groups``, in one pass. All have the
+        levels of all rows; one that a group lacks is 0 there."""
         found = collect_levels(rows, categories)
         levels = tuple((f, level) for f in categories for level in found[f])
         present = [null_if_missing(f) for f in typical]
@@ -55,9 +61,10 @@ class FitSums:
         marks = [v.isNotNull().cast("double") for v in present]
         indicators = [c.cast("double") for _, c in indicator_columns(found, categories)]
         size = 2 * len(typical) + len(levels)
-        arrays = rows.select(F.array(*values, *marks, *indicators).alias("values"), "y")
-        moments = cross_products(arrays, [], np.zeros(size)) if size else {}
-        return FitSums(typical, levels, moments[()].sums if moments else np.zeros((size + 2, size + 2)))
+        arrays = rows.select(*groups, F.array(*values, *marks, *indicators).alias("values"), "y")
+        moments = cross_products(arrays, groups, np.zeros(size)) if size else {}
+        sums = {key: FitSums(typical, levels, m.sums) for key, m in moments.items()}
+        return sums if sums or groups else {(): FitSums(typical, levels, np.zeros((size + 2, size + 2)))}
 
     def __add__(self, other: FitSums) -> FitSums:
         """Sums of both sets of rows, which share their typical values; a level new to one is 0 there."""

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.missing import null_if_missing
+from rankforge.operators import evidence
 from rankforge.operators import features as feat
 from rankforge.operators.audit import column_problems
 from rankforge.operators.clean import clean_rows, quarantined_rows
 from rankforge.operators.models import TREE_MISSING_FILL
+from rankforge.operators.predictions import distinct_labels
+from rankforge.operators.sampling import holdout_split
 from rankforge.plans.inputs import Inputs
 from rankforge.sources.paths import work_dir
 from rankforge.sources.tables import KEY
@@ -260,3 +263,50 @@ def build_feature_set_job(spark: SparkSession, base: str, recipe: str = "feat3")
         quarantined_rows(table).write.parquet(f"{out}/quarantined/{name}")
     column_problems(spark, tables, t.entries).write.parquet(f"{out}/column_problems")
     return feat.feature_set_long(fs)
+
+
+WOE_FEATURE_SET_SQL = f"""
+WITH {_CLEAN_LONG},
+ordered AS (
+  SELECT uid, y, row_number() OVER (ORDER BY md5('2016:' || CAST(uid AS VARCHAR)), uid) - 1 AS pos, count(*) OVER () AS n
+  FROM (SELECT DISTINCT uid, y FROM train_labels) WHERE uid IN (SELECT uid FROM clean WHERE split = 'train')
+), rows_ AS (
+  SELECT CASE WHEN c.split = 'test' THEN 'test' WHEN o.pos < floor(0.9 * o.n) THEN 'train' ELSE 'train_valid' END AS part, c.*, o.y
+  FROM clong c LEFT JOIN ordered o ON c.split = 'train' AND c.uid = o.uid WHERE c.split = 'test' OR o.uid IS NOT NULL
+), fit AS (SELECT feature, v FROM rows_ WHERE part = 'train' AND type = 'numeric' AND v IS NOT NULL),
+m AS (SELECT feature, count(*) AS m FROM fit GROUP BY feature),
+below AS (
+  SELECT d.feature, d.v, count(f.v) AS c FROM (SELECT DISTINCT feature, v FROM rows_ WHERE type = 'numeric' AND v IS NOT NULL) d
+  LEFT JOIN fit f ON f.feature = d.feature AND f.v < d.v GROUP BY d.feature, d.v
+), binned AS (
+  SELECT r.part, r.uid, r.feature, r.y,
+         CASE WHEN r.v IS NULL THEN -1 WHEN r.type = 'category' THEN CAST(r.v AS BIGINT) ELSE coalesce(least(9, 10 * b.c // m.m), 0) END AS bin
+  FROM rows_ r LEFT JOIN below b ON r.type = 'numeric' AND b.feature = r.feature AND b.v = r.v LEFT JOIN m ON m.feature = r.feature
+), totals AS (SELECT sum(y) AS p1, sum(1 - y) AS n0 FROM ordered WHERE pos < floor(0.9 * n)),
+woe AS (
+  SELECT feature, bin, round(ln((sum(y) + 0.5) / any_value(p1)) - ln((sum(1 - y) + 0.5) / any_value(n0)), 12) AS woe
+  FROM binned, totals WHERE part = 'train' GROUP BY feature, bin
+)
+SELECT b.part AS split, b.uid, b.feature, coalesce(w.woe, 0) AS woe FROM binned b LEFT JOIN woe w USING (feature, bin)
+"""
+
+
+def woe_feature_set_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every feature as the weight of evidence of its value, learned from the train split alone.
+
+    Written by split to ``features``, with the weight of each bin in ``weights`` and the bounds of
+    the bins of numbers in ``bounds`` beside it, so that later rows can be encoded alike.
+    """
+    t, out = Inputs(spark, base), work_dir(spark, "woe")
+    train, test = (clean_rows(table.select(KEY, *t.features)) for table in (t.train, t.test))
+    parts = holdout_split(train.select(KEY).join(distinct_labels(t.labels), KEY))
+    train = train.join(parts, KEY).checkpoint()  # read for the bounds and the bins
+    bounds = evidence.bin_bounds(train.where("split = 'train'"), t.numerics)
+    spark.createDataFrame(list(bounds.items()), "feature string, above array<double>").coalesce(1).write.parquet(f"{out}/bounds")
+    rows = train.unionByName(test.withColumn("split", F.lit("test")), allowMissingColumns=True)
+    bins = rows.select("split", F.col(KEY).cast("long").alias(KEY), "y", *evidence.bin_columns(t.entries, bounds))
+    binned = bins.unpivot(["split", KEY, "y"], t.features, "feature", "bin")
+    evidence.bin_weights(binned.where("split = 'train'")).write.parquet(f"{out}/weights")
+    encoded = evidence.encode(binned, spark.read.parquet(f"{out}/weights")).select("split", KEY, "feature", "woe")
+    encoded.write.partitionBy("split").parquet(f"{out}/features")
+    return spark.read.schema(encoded.schema).parquet(f"{out}/features").select(encoded.columns)
