@@ -29,6 +29,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text encoded at a time, and distinct words that a task remembers.
 SLICE_CHARS = 1 << 20
 KNOWN_WORDS = 400_000
+#: Words of about one length from which it pays to merge them side by side.
+FEW_WORDS = 50
 
 _NONE = np.int64(1 << 62)
 _ENCODED = "doc_id long, n_tokens long, ids binary"
@@ -136,6 +138,50 @@ class WordBpe:
             own, left = rows[more], left[more]
             put(own, left, self._priority(symbols[own, left], symbols[own, at[more]], left, width))
 
+    @cached_property
+    def ranks(self) -> dict[int, int]:
+        keys, ranks, _ = self.merges
+        return dict(zip(keys.tolist(), ranks.tolist(), strict=True))
+
+    def _merge_one(self, symbols: list[int]) -> list[int]:
+        """The same for a single word, in plain lists: much faster where few words step together."""
+        size, ranks, merged = len(symbols), self.ranks, self.merges[2].tolist()
+        width = 1 << max(size - 1, 1).bit_length()
+        none = int(_NONE)
+
+        def priority(left: int, right: int) -> int:
+            rank = ranks.get(symbols[left] << 32 | symbols[right])
+            return none if rank is None else rank * width + left
+
+        tree = [none] * (2 * width)
+        tree[width : width + size - 1] = [priority(i, i + 1) for i in range(size - 1)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        while tree[1] < none:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            following = after[at] = after[gone]
+            symbols[at], symbols[gone] = merged[rank], -1
+            put(gone, none)
+            if following < size:
+                before[following] = at
+            put(at, priority(at, following) if following < size else none)
+            if before[at] >= 0:
+                put(before[at], priority(before[at], at))
+        return [s for s in symbols if s >= 0]
+
     def encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Token ids of each word as packed little-endian 32-bit integers."""
         raw = [w.encode() for w in words]
@@ -145,6 +191,12 @@ class WordBpe:
         out: list[bytes] = [b""] * len(raw)
         for width in np.unique(widths).tolist():
             members = np.flatnonzero(widths == width)
+            if len(members) < FEW_WORDS:
+                for index in members.tolist():
+                    symbols = self.letters[0][np.frombuffer(raw[index], np.uint8)]
+                    symbols[-1:] = self.letters[1][raw[index][-1]]
+                    out[index] = np.array(self._merge_one(symbols.tolist()), "<u4").tobytes()
+                continue
             for part in np.array_split(members, -(-len(members) * width // (1 << 19))):
                 size = lengths[part]
                 places = np.minimum(starts[part, None] + np.arange(width), len(data) - 1)

@@ -1,18 +1,23 @@
 """Interpolated modified Kneser-Ney language model, counted in Spark and mapped by its workers.
 
-The model lives in the cluster's shared folder as plain sorted arrays: word hashes with counts, and
-for each word pair its key and count. Tasks count their text in chunks, one task merges and writes
-each bucket, and scoring tasks map the files into memory, so that a model of any size costs them
-only the pages they touch.
+The model lives in the cluster's shared folder as sorted arrays of hashes: words with their counts,
+and for each length from two words up to the order of the model the runs of that length with theirs.
+Tasks count their text in chunks, one task merges and writes each bucket, and scoring tasks map the
+files into memory, so that a model of any size costs them only the pages they touch.
+
+Runs of the full length count how often they occur. Shorter ones count the different words that stand
+before them, which the merged longer runs tell, so each length is counted from the one above it.
 """
 
 from __future__ import annotations
 
+import mmap
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -30,8 +35,13 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens counted or scored at a time.
 CHUNK_TOKENS = 1_000_000
 
+#: Words in the longest runs that the model counts.
+ORDER = 3
+
 _PACKED = "bucket int, docs binary, counts binary"
 _SCORES = "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
+#: A mapped file needs no open descriptor, of which a process has few.
+_MAPPING = {"trackfd": False} if sys.version_info >= (3, 13) else {}
 #: Per word: different words before it, then as a context its pairs, and how many occur once, twice, more often.
 _STATS = 5
 
@@ -53,16 +63,18 @@ def _write(folder: str, name: str, values: np.ndarray) -> None:
 
 
 def _map(folder: str, name: str, dtype: type) -> np.ndarray:
-    """Map a written array; from a store that is no file system, by way of the task's own disk."""
+    """Map a written array (empty if there is none); from a store that is no file system, by way of
+    the task's own disk."""
     store, path = _store(folder)
-    if store.get_file_info(f"{path}/{name}").size == 0:
+    if not store.get_file_info(f"{path}/{name}").size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype, "r")
+        with open(f"{path}/{name}", "rb") as source:
+            return np.frombuffer(mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ, **_MAPPING), dtype)
     with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as source:
         shutil.copyfileobj(source, copy)
         copy.flush()
-        return np.memmap(copy, dtype, "r")
+        return np.frombuffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ, **_MAPPING), dtype)
 
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -157,67 +169,188 @@ def discounts(counts_of_counts: list[int]) -> np.ndarray:
     return np.array([0.0, *(min(max(k - (k + 1) * share * n[k] / n[k - 1], 0.05 * k), 0.95 * k) for k in (1, 2, 3))])
 
 
+def chain(words: list[np.ndarray], start: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Hash of each run of words (a column of ids for each place), going on from the hash ``start``."""
+    for column in words:
+        start = wh.mix(start + column.astype(np.uint64) + np.uint64(1))
+    return start
+
+
+def _home(words: list[np.ndarray], buckets: int) -> np.ndarray:
+    """The bucket of each run. A context of several words keeps all its runs in one; those of a single
+    word can be very many and are spread."""
+    if len(words) == 1:
+        return (words[0] % buckets).astype(np.int32)
+    return pk.bucket_of(chain(words if len(words) == 2 else words[:-1]), buckets)
+
+
+def _by_bucket(bucket: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with the places of its keys in their order."""
+    order = np.argsort(bucket.astype(np.uint64) << np.uint64(32) | keys.astype(np.uint64))
+    cuts = pk.group_starts(bucket[order]).tolist()
+    for first, last in zip(cuts, [*cuts[1:], len(order)], strict=True):
+        yield int(bucket[order[first]]), order[first:last]
+
+
+@dataclass(frozen=True)
+class HashTables:
+    """A row of numbers for each 32-bit hash, in one sorted table per bucket.
+
+    Most rows are the ``usual`` one, of something seen once; of those only the hashes are stored.
+    Within a bucket, about one in some thousand hashes is taken twice, and one of the two is lost.
+    """
+
+    folder: str
+    name: str
+    usual: tuple[int, ...]
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict, compare=False, repr=False)
+
+    def write(self, bucket: int, hashes: np.ndarray, rows: np.ndarray) -> None:
+        keys = hashes.astype(np.uint32)  # the high half chose the bucket
+        order = np.argsort(keys, kind="stable")
+        keys, rows = keys[order], rows[order].astype(np.uint32)
+        plain = (rows == np.array(self.usual, np.uint32)).all(axis=1)
+        size = np.array([len(keys) - plain.sum()], np.uint32)
+        _write(self.folder, f"{self.name}-{bucket}", np.concatenate([size, keys[~plain], rows[~plain].ravel(), keys[plain]]))
+
+    def _table(self, bucket: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if bucket not in self.tables:
+            data, width = _map(self.folder, f"{self.name}-{bucket}", np.uint32), len(self.usual)
+            size = int(data[0]) if len(data) else 0
+            end = 1 + size * (1 + width)
+            self.tables[bucket] = data[1 : 1 + size], data[1 + size : end].reshape(size, width), data[end:]
+        return self.tables[bucket]
+
+    def find(self, bucket: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash; zeros where there is none."""
+        keys, out = hashes.astype(np.uint32), np.zeros((len(hashes), len(self.usual)), np.uint32)
+        for number, own in _by_bucket(bucket, keys):
+            often, rows, once = self._table(number)
+            asked = keys[own]
+            for known, values in ((once, None), (often, rows)):
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+                    hit = known[at] == asked
+                    out[own[hit]] = self.usual if values is None else values[at[hit]]
+        return out
+
+
 @dataclass(frozen=True)
 class KneserNey:
-    """A word-pair model: all that scoring needs, with the arrays in ``vocabulary.folder``."""
+    """All that scoring needs, with the arrays in ``vocabulary.folder``."""
 
     vocabulary: Vocabulary
-    pair_buckets: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    buckets: int
+    discounts: tuple[tuple[float, ...], ...]  # of single words, pairs, and so on
     pairs: int
     word_rest: float  # probability mass that unseen words share
 
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
+
+    @cached_property
+    def _runs(self) -> dict[int, HashTables]:
+        return {n: run_tables(self.vocabulary.folder, n) for n in range(2, self.order + 1)}
+
     @cached_property
-    def _pairs(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        folder = self.vocabulary.folder
-        return [(_map(folder, f"pairs-{b}", np.uint64), _map(folder, f"pair-counts-{b}", np.uint32)) for b in range(self.pair_buckets)]
+    def _contexts(self) -> dict[int, HashTables]:
+        return {n: context_tables(self.vocabulary.folder, n) for n in range(3, self.order + 1)}
 
     @cached_property
-    def _stats(self) -> list[np.ndarray]:
-        return [_map(self.vocabulary.folder, f"stats-{b}", np.uint32).reshape(-1, _STATS) for b in range(self.pair_buckets)]
+    def _stats(self) -> dict[int, np.ndarray]:
+        return {}
 
     def _stats_of(self, ids: np.ndarray) -> np.ndarray:
         """Word statistics by id; those of bucket b are for ids b, b + buckets, and so on."""
-        out = np.zeros((len(ids), _STATS), np.uint32)
-        for bucket, rows in enumerate(self._stats):
-            own = np.flatnonzero((ids >= 0) & (ids % self.pair_buckets == bucket) & (ids // self.pair_buckets < len(rows)))
-            out[own] = rows[ids[own] // self.pair_buckets]
+        out, known = np.zeros((len(ids), _STATS), np.uint32), np.flatnonzero(ids >= 0)
+        for bucket, own in _by_bucket(ids[known] % self.buckets, ids[known]):
+            if bucket not in self._stats:
+                self._stats[bucket] = _map(self.vocabulary.folder, f"stats-{bucket}", np.uint32).reshape(-1, _STATS)
+            rows, own = self._stats[bucket], known[own]
+            own = own[ids[own] // self.buckets < len(rows)]
+            out[own] = rows[ids[own] // self.buckets]
         return out
 
-    def _pair_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(word), np.int64)
-        both = np.flatnonzero((before >= 0) & (word >= 0))
-        order = both[np.lexsort((word[both], before[both], before[both] % self.pair_buckets))]
-        keys = before[order].astype(np.uint64) << np.uint64(32) | word[order].astype(np.uint64)
-        cuts = np.searchsorted(before[order] % self.pair_buckets, np.arange(self.pair_buckets + 1))
-        for (known, counts), a, b in zip(self._pairs, cuts[:-1], cuts[1:], strict=True):
-            if len(known) and a < b:
-                at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-                out[order[a:b]] = np.where(known[at] == keys[a:b], counts[at], 0)
-        return out
+    def log_probabilities(self, words: list[np.ndarray]) -> np.ndarray:
+        """log10 of the probability of each run's last word after the others.
+
+        ``words`` has a column of ids for each place in the run, -1 standing for unknown words.
+        """
+        word, before = words[-1], words[-2]
+        distinct, back = np.unique(np.concatenate([word, before]), return_inverse=True)
+        stats = self._stats_of(distinct)[back].astype(float)
+        spread, context = stats[: len(word), 0], stats[len(word) :, 1:]
+        off = np.array(self.discounts[0])[np.minimum(spread, 3).astype(int)]
+        found = (np.maximum(spread - off, 0) + self.word_rest) / self.pairs if self.pairs else np.ones(len(word)) / (self.vocabulary.words + 1)
+        for n in range(2, self.order + 1):
+            run, take = words[-n:], np.array(self.discounts[n - 1])
+            hashed, home = chain(run[:-1]), _home(run, self.buckets)
+            if n > 2:
+                context = self._contexts[n].find(home, hashed).astype(float)
+            seen = self._runs[n].find(home, chain(run[-1:], hashed))[:, 0].astype(np.int64)
+            longer = np.maximum(seen - take[np.minimum(seen, 3)], 0) + context[:, 1:] @ take[1:] * found
+            found = np.where(context[:, 0] > 0, longer / np.maximum(context[:, 0], 1), found)
+        return np.log10(found)
+
+
+def run_tables(folder: str, n: int) -> HashTables:
+    """Counts of runs of ``n`` words."""
+    return HashTables(folder, f"runs{n}", (1,))
+
+
+def context_tables(folder: str, n: int) -> HashTables:
+    """For the first words of runs of ``n``: the sum of the runs' counts, and how many have 1, 2 and more."""
+    return HashTables(folder, f"contexts{n}", (1, 1, 0, 0))
+
+
+def _runs_of(ids: np.ndarray, at: np.ndarray, order: int, end: int) -> list[np.ndarray]:
+    """Columns of the ``order`` words that end at each token; before a text stand only ends."""
+    columns = [ids]
+    for _ in range(order - 1):
+        before = np.append(end, columns[0][:-1])
+        before[at[:-1]] = end
+        columns.insert(0, before)
+    return columns
+
+
+def _run_schema(n: int) -> str:
+    return ", ".join(["bucket int", *(f"{_column(i, n)} binary" for i in range(n)), "counts binary", "often array<array<long>>"])
 
-    def log_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the word before it; ids, -1 for unknown words."""
-        stats, back = np.unique(np.concatenate([word, before]), return_inverse=True)
-        stats = self._stats_of(stats)[back].astype(float)
-        spread, context = stats[: len(word), 0], stats[len(word) :]
-        off = np.array(self.word_discounts)[np.minimum(spread, 3).astype(int)]
-        alone = (np.maximum(spread - off, 0) + self.word_rest) / max(self.pairs, 1) if self.pairs else np.ones(len(word)) / (self.vocabulary.words + 1)
-        seen, take = self._pair_counts(before, word), np.array(self.pair_discounts)
-        total = np.maximum(context[:, 1], 1)
-        both = (np.maximum(seen - take[np.minimum(seen, 3)], 0) + context[:, 2:] @ take[1:] * alone) / total
-        return np.log10(np.where(context[:, 1] > 0, both, alone))
 
+def _column(place: int, n: int) -> str:
+    """Column of a run's word; packed rows are in order of ``docs``, the word before the last."""
+    return "docs" if place == max(n - 2, 0) else f"word{place}"
 
-def _previous(ids: np.ndarray, at: np.ndarray, end: int) -> np.ndarray:
-    before = np.append(end, ids[:-1])
-    before[at[:-1]] = end
-    return before
 
+def _packed_runs(words: list[np.ndarray], counts: np.ndarray, buckets: int, often: list[list[int]] | None) -> pa.Table:
+    """Distinct runs by bucket; the first row also carries ``often``."""
+    n = len(words)
+    columns = {_column(i, n): w.astype(np.uint32) for i, w in enumerate(words)}
+    out = pk.pack(_home(words, buckets), **columns, counts=counts.astype(np.uint32))
+    kind = pa.list_(pa.list_(pa.int64()))
+    out["often"] = pa.array([often if i == 0 else None for i in range(len(out["bucket"]))], kind)
+    return pa.table(out)
 
-def train_model(texts: DataFrame, folder: str) -> KneserNey:
-    """Count words and word pairs of the rows with ``train`` and write the model to ``folder``."""
+
+def _sum_often(table: pa.Table, longer: int) -> list[list[int]]:
+    """For each of the ``longer`` lengths, the longest first, how many runs have a count of 1 to 4."""
+    total = np.zeros((longer, 4), int)
+    for often in table["often"].to_pylist():
+        if often:
+            total += np.array(often)
+    return total.tolist()
+
+
+def _frequencies(counts: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+
+
+def train_model(texts: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
+    """Count the runs of up to ``order`` words (2 or more) of the rows with ``train`` and write the
+    model to ``folder``."""
+    if order < 2:
+        raise ValueError("the model needs runs of two words at least")
     buckets = pk.bucket_count(texts)
     vocabulary = count_words(texts, folder, buckets)
 
@@ -225,56 +358,57 @@ def train_model(texts: DataFrame, folder: str) -> KneserNey:
         end = int(vocabulary.look_up(np.array([END]))[0][0])
         for _, train, tokens, at in _token_chunks(batches):
             use = np.repeat(train, np.diff(at))
-            ids = vocabulary.look_up(tokens)[0]
-            before, word = _previous(ids, at, end)[use].astype(np.uint64), ids[use].astype(np.uint64)
-            pairs, counts = np.unique(before << np.uint64(32) | word, return_counts=True)
-            yield _batch(pk.pack(((pairs >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32), docs=pairs, counts=counts.astype(np.uint32)))
-
-    def write_pairs(table: pa.Table) -> pa.Table:
-        pairs, counts = _merge(pk.unpack(table["docs"], np.uint64), pk.unpack(table["counts"], np.uint32))
-        bucket = table["bucket"][0].as_py()
-        _write(folder, f"pairs-{bucket}", pairs)
-        _write(folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
-        left, right = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
-        starts = pk.group_starts(left)
-        words, spread = np.unique(right, return_counts=True)
-        stats = np.zeros((len(words) + len(starts), _STATS), np.uint32)
-        stats[: len(words), 0] = spread
-        for column, values in enumerate((counts, counts == 1, counts == 2, counts > 2), 1):
-            if len(starts):
-                stats[len(words) :, column] = np.add.reduceat(values.astype(np.uint32), starts)
-        ids = np.concatenate([words, left[starts]])
-        out = pk.pack((ids % np.uint64(buckets)).astype(np.int32), docs=ids, counts=stats.view([("", np.uint32)] * _STATS).ravel())
-        often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        return pa.table({**out, "often": pa.array([often.tolist() if i == 0 else None for i in range(len(out["bucket"]))], pa.list_(pa.int64()))})
+            words = [w[use] for w in _runs_of(vocabulary.look_up(tokens)[0], at, order, end)]
+            _, first, counts = np.unique(chain(words), return_index=True, return_counts=True)
+            yield from _packed_runs([w[first] for w in words], counts, buckets, None).to_batches()
+
+    def write_runs(n: int):
+        runs, contexts = run_tables(folder, n), context_tables(folder, n)
+
+        def write(table: pa.Table) -> pa.Table:
+            words, counts = [pk.unpack(table[_column(i, n)], np.uint32) for i in range(n)], pk.unpack(table["counts"], np.uint32)
+            bucket, hashes = table["bucket"][0].as_py(), chain(words)
+            by_hash = np.argsort(hashes)
+            starts = pk.group_starts(hashes[by_hash])
+            first, counts = by_hash[starts], np.add.reduceat(counts[by_hash], starts, dtype=np.int64)
+            words = [w[first] for w in words]
+            runs.write(bucket, hashes[first], counts[:, None])
+            before = chain(words[:-1])
+            by_context = np.argsort(before)
+            starts, own = pk.group_starts(before[by_context]), counts[by_context]
+            stats = np.stack([np.add.reduceat(v, starts, dtype=np.int64) for v in (own, own == 1, own == 2, own > 2)], axis=1)
+            often = [*_sum_often(table, order - n), _frequencies(counts)]
+            if n > 2:
+                contexts.write(bucket, before[by_context][starts], stats)
+                _, first, spread = np.unique(chain(words[1:]), return_index=True, return_counts=True)
+                return _packed_runs([w[first] for w in words[1:]], spread, buckets, often)
+            last, spread = np.unique(words[1], return_counts=True)
+            ids, rows = np.concatenate([last, words[0][by_context][starts]]), np.zeros((len(last) + len(starts), _STATS), np.uint32)
+            rows[: len(last), 0], rows[len(last) :, 1:] = spread, stats
+            out = pk.pack(_home([ids], buckets), docs=ids, counts=rows.view([("", np.uint32)] * _STATS).ravel())
+            return pa.table({**out, "often": pa.array([often if i == 0 else None for i in range(len(out["bucket"]))], pa.list_(pa.list_(pa.int64())))})
+
+        return write
 
     def write_stats(table: pa.Table) -> pa.Table:
-        ids, stats = pk.unpack(table["docs"], np.uint64), pk.unpack(table["counts"], np.uint32).reshape(-1, _STATS)
-        rows = (ids // np.uint64(buckets)).astype(np.int64)
+        ids, stats = pk.unpack(table["docs"], np.uint32), pk.unpack(table["counts"], np.uint32).reshape(-1, _STATS)
+        rows = (ids // buckets).astype(np.int64)
         total = np.zeros((int(rows.max()) + 1, _STATS), np.uint32)
         for column in range(_STATS):
             total[:, column] = np.bincount(rows, stats[:, column], len(total))
-        bucket = table["bucket"][0].as_py()
+        bucket, spread = table["bucket"][0].as_py(), total[:, 0]
         _write(folder, f"stats-{bucket}", total)
-        spread = np.bincount(np.minimum(total[:, 0], 5), minlength=6)
-        often = [sum(o) for o in zip(*(o for o in table["often"].to_pylist() if o), strict=True)] or [0] * 4
-        return pa.table({"bucket": pa.array([bucket], pa.int32()), "spread": [spread[1:5].tolist()], "more": [int((total[:, 0] > 2).sum())], "pairs": [int(total[:, 0].sum(dtype=np.int64))], "often": [often]})
-
-    counted = texts.mapInArrow(count, _PACKED).groupBy("bucket").applyInArrow(write_pairs, _PACKED + ", often array<long>")
-    rows = counted.groupBy("bucket").applyInArrow(write_stats, "bucket int, spread array<long>, more long, pairs long, often array<long>").collect()
-    for bucket in set(range(buckets)) - {r.bucket for r in rows}:
-        _write(folder, f"stats-{bucket}", np.zeros(0, np.uint32))
-    store, path = _store(folder)
-    there = {f.base_name for f in store.get_file_info(fs.FileSelector(path))}
-    for bucket in range(buckets):
-        if f"pairs-{bucket}" not in there:
-            _write(folder, f"pairs-{bucket}", np.zeros(0, np.uint64))
-            _write(folder, f"pair-counts-{bucket}", np.zeros(0, np.uint32))
-    spread = np.sum([r.spread for r in rows], axis=0).tolist() if rows else [0] * 4
-    often = np.sum([r.often for r in rows], axis=0).tolist() if rows else [0] * 4
-    word_off = discounts(spread)
-    taken = word_off[1] * spread[0] + word_off[2] * spread[1] + word_off[3] * sum(r.more for r in rows)
-    return KneserNey(vocabulary, buckets, tuple(discounts(often)), tuple(word_off), sum(r.pairs for r in rows), float(taken / (vocabulary.words + 1)))
+        often = [*_sum_often(table, order - 1), _frequencies(spread)]
+        return pa.table({"often": pa.array([often], pa.list_(pa.list_(pa.int64()))), "more": [int((spread > 2).sum())], "pairs": [int(spread.sum(dtype=np.int64))]})
+
+    rows = texts.mapInArrow(count, _run_schema(order))
+    for n in range(order, 1, -1):
+        rows = rows.groupBy("bucket").applyInArrow(write_runs(n), _run_schema(n - 1))
+    found = rows.groupBy("bucket").applyInArrow(write_stats, "often array<array<long>>, more long, pairs long").collect()  # a row per bucket
+    often = np.sum([r.often for r in found] or [[[0] * 4] * order], axis=0).tolist()[::-1]
+    off = [tuple(discounts(o).tolist()) for o in often]
+    taken = off[0][1] * often[0][0] + off[0][2] * often[0][1] + off[0][3] * sum(r.more for r in found)
+    return KneserNey(vocabulary, buckets, tuple(off), sum(r.pairs for r in found), float(taken / (vocabulary.words + 1)))
 
 
 def score_texts(texts: DataFrame, model: KneserNey) -> DataFrame:
@@ -286,14 +420,14 @@ def score_texts(texts: DataFrame, model: KneserNey) -> DataFrame:
         below = np.log10(float(vocabulary.tokens + vocabulary.words + 1))
         for ids, train, tokens, at in _token_chunks(batches):
             words, counts = vocabulary.look_up(tokens)
-            scores = model.log_probabilities(_previous(words, at, end), words)
+            scores = model.log_probabilities(_runs_of(words, at, model.order, end))
             sums = [np.add.reduceat(v, at[:-1]) for v in ((counts > 0).astype(np.int64), np.log10(counts + 1.0) - below, scores)]
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in (ids, train, np.diff(at), *sums)], ["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
 
     return texts.mapInArrow(score, _SCORES)
 
 
-def score_documents(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, folder: str, order: int = ORDER) -> DataFrame:
     """Learn from the documents that are not ``held_out`` and score all of them.
 
     Words are runs of anything but ASCII white space, with A to Z lowered; each text ends with one
@@ -308,7 +442,7 @@ def score_documents(docs: DataFrame, held_out: Column, folder: str) -> DataFrame
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(pk.LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), train.alias("train")
     )
-    model = train_model(texts, folder)
+    model = train_model(texts, folder, order)
     scored = score_texts(texts, model)
     return scored.select(
         pk.real_id(), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"

@@ -29,11 +29,11 @@ FUZZY_LENGTH = 5
 STEM_LENGTHS = range(4, 9)
 #: Characters on either side of a hit in which quotation marks count.
 QUOTE_WINDOW = 60
-MOST_TERMS = 400
 #: Terms that should meet a toxic document.
 COVER = 6
 
-_QUOTES = np.array([ord(c) for c in "\"“”„«»‟"], np.uint32)
+_OPENING, _CLOSING = (np.array([ord(c) for c in marks], np.uint32) for marks in ("„«‟", "”»"))
+_QUOTES = np.concatenate([_OPENING, _CLOSING, np.array([ord(c) for c in "\"“"], np.uint32)])
 _LETTERS = np.array([chr(c).isalnum() for c in range(0x10000)])
 _STEM, _WORD, _NEAR = 3, 2, 1
 _HITS = "doc_id long, whole double, near double, stems double, quoted double"
@@ -48,7 +48,7 @@ def compile_lexicon(terms: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.nd
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, int] = {}
-    fuzzy = [False]
+    fuzzy, long_ends = [False], set()
     for term in sorted(set(terms)):
         node, stem = 0, term.endswith("*")
         for letter in term.rstrip("*"):
@@ -59,6 +59,8 @@ def compile_lexicon(terms: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.nd
             node = children[node][letter]
             fuzzy[node] |= not stem and len(term) >= FUZZY_LENGTH
         ends[node] = max(ends.get(node, 0), _STEM if stem else _WORD)
+        if not stem and len(term) >= FUZZY_LENGTH:
+            long_ends.add(node)
     fuzzy[0] = any(fuzzy)
     letters = sorted({c for node in children for c in node})
 
@@ -91,7 +93,7 @@ def compile_lexicon(terms: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.nd
         table.append(row)
     accepts = np.zeros(len(number), np.int8)
     for states, index in number.items():
-        found = [(ends[n] if not e else _NEAR) for n, e in states if n in ends and not (e and ends[n] == _STEM)]
+        found = [(ends[n] if not e else _NEAR) for n, e in states if n in ends and not (e and (ends[n] == _STEM or n not in long_ends))]
         accepts[index] = max(found, default=0)
     classes = np.zeros(0x10000, np.int32)
     for index, letter in enumerate(letters, 1):
@@ -128,6 +130,10 @@ def count_hits(texts: list[str], lexicon: tuple[np.ndarray, np.ndarray, np.ndarr
     text = np.searchsorted(offsets, starts[hit], "right") - 1
     quoted = (starts[hit] - before <= QUOTE_WINDOW) & (marks[following] - ends[hit] <= QUOTE_WINDOW)
     quoted &= (before >= offsets[text]) & (marks[following] < offsets[text + 1])
+    # The mark before must open a quotation and the one after close it: they touch what is quoted.
+    left, right = np.maximum(before, 0), np.minimum(marks[following], len(points) - 1)
+    opens = np.isin(points[left], _OPENING) | (points[left + 1] > 32) & ~np.isin(points[left], _CLOSING)
+    quoted &= opens & (np.isin(points[right], _CLOSING) | (points[right - 1] > 32))
     column = np.where(quoted, 3, np.array([0, 1, 0, 2])[kind[hit]])
     out = np.zeros((len(texts), 4))
     np.add.at(out, (text, column), 1)
@@ -177,7 +183,7 @@ def choose_terms(documents: list[set[str]]) -> list[str]:
         for term in terms:
             holders.setdefault(term, []).append(index)
     missing, chosen = np.full(len(documents), COVER), []
-    while holders and len(chosen) < MOST_TERMS:
+    while holders:
         gain = {t: int((missing[own] > 0).sum()) for t, own in holders.items()}
         best = max(gain, key=lambda t: (gain[t], not t.endswith("*"), len(t), t))
         if gain[best] < LEAST_DOCUMENTS:
@@ -233,8 +239,8 @@ def find_hits(docs: DataFrame, terms: Iterable[str]) -> DataFrame:
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn lexicon and weights from about ``sample_rows`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null: no label). Without toxic examples the
-    lexicon is empty and every text gets the same low score.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null: no label). Without toxic examples, or
+    terms that set them apart, the lexicon is empty and every text gets the same low score.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = sample_rows / max(known.count(), 1)
@@ -249,7 +255,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     held = texts.where("toxic = 1").select("text").toLocalIterator() if telling else ()
     terms = choose_terms([_terms_of(r[0]) & telling for r in held])
     rows = find_hits(texts, terms).join(F.broadcast(known), "doc_id").toPandas()
-    if not n_toxic:
+    if not terms:
         return ToxicityModel(tuple(terms), (0.0, 0.0, 0.0, 0.0, -3.0))
     return ToxicityModel(tuple(terms), _fit_weights(rows[["whole", "near", "stems", "quoted"]].to_numpy(), rows["toxic"].to_numpy()))
 

@@ -148,6 +148,47 @@ def test_language_model_sums_to_one_and_prefers_seen_order(spark):
     assert math.isclose(found[7].base_score, math.log10(7 / (42 + 6 + 1)))
 
 
+def plain_kneser_ney(texts, order):
+    """A function that gives the probability of a word after the words before it, from plain dictionaries."""
+    vocabulary = {w for t in texts for w in [*t.split(), "</s>"]}
+    counts = {order: Counter()}
+    for text in texts:
+        words = ["</s>"] * (order - 1) + text.split() + ["</s>"]
+        counts[order].update(tuple(words[i : i + order]) for i in range(len(words) - order + 1))
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(run[1:] for run in counts[n + 1])
+    off = {n: language_model.discounts([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)]) for n, c in counts.items()}
+
+    def probability(run):
+        n = len(run)
+        if not n:
+            return 1 / (len(vocabulary) + 1)
+        lower = probability(run[1:])
+        own = [v for r, v in counts[n].items() if r[:-1] == run[:-1]]
+        if not own:
+            return lower
+        seen = counts[n][run]
+        return (max(seen - off[n][min(seen, 3)], 0) + sum(off[n][min(v, 3)] for v in own) * lower) / sum(own)
+
+    return vocabulary, probability
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_plain_version(spark, order):
+    rng = random.Random(order)
+    texts = [" ".join(rng.choice("a b c d e f g h".split()[: 2 + i % 7]) for _ in range(rng.randrange(12))) for i in range(60)]
+    rows = [(i, t) for i, t in enumerate([*texts, "a b zzz c", "h g h g"])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(language_model.score_documents(frame, F.col("doc_id") >= 60, work_dir(spark, "model"), order))
+    vocabulary, probability = plain_kneser_ney(texts, order)
+    for before in (("a", "b", "c"), ("</s>",) * 3, ("h", "zzz", "a")):
+        assert math.isclose(sum(probability((*before[4 - order :], w)) for w in [*vocabulary, "zzz"]), 1)
+    for i, text in rows:
+        words = ["</s>"] * (order - 1) + text.split() + ["</s>"]
+        want = sum(math.log10(probability(tuple(words[j : j + order]))) for j in range(len(words) - order + 1))
+        assert math.isclose(found[i].score, want, rel_tol=1e-9), text
+
+
 def test_personal_data_matches_plain_patterns(docs, spark):
     rng = random.Random(5)
     pieces = ["a", "@", "b.c", "12", ".", "+", " ", "-", "(", "é", "4539578763621486", "x@y", "255", "256", "🙂"]
@@ -213,6 +254,12 @@ def test_lexicon_catches_misspellings_and_quotes():
     assert toxicity.count_hits(texts, lexicon).tolist() == [[1, 0, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0], [0] * 4, [0, 0, 1, 0], [0, 0, 0, 1], [0] * 4, [0] * 4]
 
 
+def test_abuse_between_quotations_is_not_quoted():
+    lexicon = toxicity.compile_lexicon(["idiot", "scum", "scumbag"])
+    texts = ['"fine" you idiot "ok"', "he wrote « idiot » there", "„idiot“ again", "scun", "scumbay"]
+    assert toxicity.count_hits(texts, lexicon).tolist() == [[1, 0, 0, 0], [0, 0, 0, 1], [0, 0, 0, 1], [0] * 4, [0, 1, 0, 0]]
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     scored = toxicity.toxicity_job(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
@@ -252,6 +299,35 @@ def test_bpe_equals_the_public_library(docs, texts):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_very_long_words_are_encoded():
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/{bpe.TOKENIZER_FILE}"
+    rng = random.Random(1)
+    words = ["".join(rng.choice("etaoinshr") for _ in range(n)) for n in (1, 2, 3, 4, 5, 1000, 100_000)]
+    ids = Tokenizer.from_file(path).encode(" ".join(words), add_special_tokens=False).ids
+    assert np.frombuffer(bpe.read_vocabulary(path).encode([" ".join(words)])[0], "<u4").tolist() == ids
+
+
+def test_pipeline_judges_rows_not_ids(spark, tmp_path):
+    """Rows that share an id or have none; the insults are made up and teach the model."""
+    rng, insults = random.Random(5), "vile gronk snarfer blorch mudwit krelp dunfer zotter plimbo quarg hexter wobnik".split()
+
+    def text(*extra):
+        words = [f"word{rng.randrange(500)}" for _ in range(60)]
+        return " ".join([*words[:30], *extra, *words[30:]])
+
+    rows = [(i, text(*rng.sample(insults, 4)) if i % 2 else text()) for i in range(80)]
+    item, clean, copied = text(), text(), text()
+    odd = [(None, text(*insults[:5])), (None, clean), (None, None), (900, copied), (900, copied), (901, copied), (902, f"{text()} {item}"), (902, "")]
+    spark.createDataFrame([*rows, *odd], "doc_id long, text string").selectExpr("*", "'x' as _key").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = Counter(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert found.pop(None) == 2 and found.pop(900, 0) + found.pop(901, 0) == 1
+    assert found == {**{i: 1 for i in range(0, 80, 2)}, 902: 1}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     vocabulary = bpe.read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{bpe.TOKENIZER_FILE}")
