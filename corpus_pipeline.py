@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.llm import bpe, decontamination, near_dedup, personal_data, toxicity
@@ -19,26 +19,48 @@ TOXIC_SCORE = 0.5
 SIMILARITY = 80
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` (null included) is not among the rejected ids."""
+def _ids_are_unique(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+
+
+def _row_id(docs: DataFrame) -> Column:
+    """What tells the rows apart: their ``doc_id``, or a hash of it and the text if some lack an id or
+    share one. Only rows equal in both have the same."""
+    return F.col("doc_id") if _ids_are_unique(docs) else F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, row_id: Column, rejected: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that are not among the rejected ones, which have the row's id as ``doc_id``."""
     ids = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_rejected"]), "left_anti")
+    return docs.join(ids, row_id == ids["_rejected"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the model learned from the ``labels`` table calls toxic."""
-    model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC_SCORE))
+    """Drop documents that the model learned from the ``labels`` table calls toxic.
+
+    Rows are judged one by one, also those that share an id or have none. Empty texts stay.
+    """
+    model, row_id = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), _row_id(docs)
+    scores = toxicity.score_toxicity(docs.withColumn("doc_id", row_id), model)
+    return _without(docs, row_id, scores.where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs, SIMILARITY).where(~F.col("kept")))
+    """Keep one document of each group of near duplicates: that with the smallest id, if all have one.
+
+    Of rows equal in id and text one stays. Texts without words are nobody's duplicates.
+    """
+    row_id = _row_id(docs)
+    groups = near_dedup.near_duplicates(docs.withColumn("doc_id", row_id), SIMILARITY)
+    kept = _without(docs, row_id, groups.where(~F.col("kept")))
+    return kept if _ids_are_unique(kept) else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table, edited or not."""
-    return _without(docs, decontamination.contaminated_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that hold an item of the ``benchmark`` table, edited or not; rows are judged one by one."""
+    row_id = _row_id(docs)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, row_id, decontamination.contaminated_passages(docs.withColumn("doc_id", row_id), items))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
