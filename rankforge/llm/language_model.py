@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -323,11 +324,22 @@ def _column(place: int, n: int) -> str:
     return "docs" if place == max(n - 2, 0) else f"word{place}"
 
 
+def _compress(values: bytes) -> bytes:
+    """32-bit numbers byte by byte: the high bytes of word ids and counts hardly differ."""
+    return zstandard.ZstdCompressor(level=1).compress(np.frombuffer(values, np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _decompress(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(zstandard.ZstdDecompressor().decompress(v.as_py()), np.uint8).reshape(4, -1).T for v in column]
+    return np.ascontiguousarray(np.concatenate(parts)).view(np.uint32).ravel()
+
+
 def _packed_runs(words: list[np.ndarray], counts: np.ndarray, buckets: int, often: list[list[int]] | None) -> pa.Table:
     """Distinct runs by bucket; the first row also carries ``often``."""
     n = len(words)
     columns = {_column(i, n): w.astype(np.uint32) for i, w in enumerate(words)}
     out = pk.pack(_home(words, buckets), **columns, counts=counts.astype(np.uint32))
+    out |= {name: pa.array(map(_compress, out[name].to_pylist()), pa.binary()) for name in (*columns, "counts")}
     kind = pa.list_(pa.list_(pa.int64()))
     out["often"] = pa.array([often if i == 0 else None for i in range(len(out["bucket"]))], kind)
     return pa.table(out)
@@ -366,7 +378,7 @@ def train_model(texts: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
         runs, contexts = run_tables(folder, n), context_tables(folder, n)
 
         def write(table: pa.Table) -> pa.Table:
-            words, counts = [pk.unpack(table[_column(i, n)], np.uint32) for i in range(n)], pk.unpack(table["counts"], np.uint32)
+            words, counts = [_decompress(table[_column(i, n)]) for i in range(n)], _decompress(table["counts"])
             bucket, hashes = table["bucket"][0].as_py(), chain(words)
             by_hash = np.argsort(hashes)
             starts = pk.group_starts(hashes[by_hash])
