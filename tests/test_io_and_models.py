@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators.models import ModelSpec, fit_predict
 from rankforge.sources.sinks import read_submission, write_submission
-from rankforge.streaming.jobs import prediction_stream_upsert
+from rankforge.streaming.jobs import member_auc_stream, prediction_stream_upsert
 
 SCHEMA = "member string, stage string, rep int, fold int, uid long, pred double, written_at timestamp"
 
@@ -49,6 +49,22 @@ def test_stream_upsert_late_and_replayed_files(spark):
     assert again.count() == 2
 
 
+def test_streams_merge_many_files_in_few_batches(spark):
+    """Twenty files, the last of which has a newer score, are merged in eight batches at most."""
+    root = tempfile.mkdtemp(prefix="rankforge-stream-")
+    for i in range(20):
+        rows = [("m", "cv", 0, 1, i, i / 20, datetime(2016, 3, 1)), ("m", "cv", 0, 1, 99, 1.0 * i, datetime(2016, 3, 1 + i))]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/in/f{i}")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    got = prediction_stream_upsert(spark, f"{root}/in/*", schema, f"{root}/out")
+    assert sorted((r["uid"], r["pred"]) for r in got.collect()) == [*((i, i / 20) for i in range(20)), (99, 19.0)]
+    labels = spark.createDataFrame([(i, int(i >= 10)) for i in range(20)], "uid long, y int")
+    aucs = member_auc_stream(spark, f"{root}/in/*", schema, labels, f"{root}/aucs")
+    assert [tuple(r) for r in aucs.collect()] == [("m", 1.0, 0.0, 1)]
+    for out in ("out", "aucs"):
+        assert 1 < len([f for f in os.listdir(f"{root}/{out}/checkpoint/commits") if f.isdigit()]) <= 8
+
+
 def test_ridge_matches_closed_form(spark):
     rng = np.random.default_rng(0)
     n = 300
