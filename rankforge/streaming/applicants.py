@@ -89,7 +89,7 @@ class ModelLog:
 
 
 def refresh_model_stream(
-    spark: SparkSession, t: Inputs, source: str, schema, out: str, alpha: float = ALPHA, files_per_batch: int = 1
+    spark: SparkSession, t: Inputs, source: str, schema, out: str, alpha: float = ALPHA, files_per_batch: int | None = None
 ) -> ApplicantModel | None:
     """Keep a ridge model current as labels arrive; returns the last one, or None without any label.
 

@@ -151,3 +151,17 @@ def test_refreshed_model_equals_one_fit_to_all_labels(spark, rows):
         model = refresh_model_stream(spark, t, f"{out}/in-*.parquet", schema, out, ALPHA)
     got = spark.createDataFrame(fit).select("uid", model.score().alias("pred")).toPandas().set_index("uid").pred[fit.uid]
     assert got.tolist() == pytest.approx(plain_scores(fit[1:], fit).tolist(), abs=1e-8)
+
+
+def test_many_label_files_refresh_the_model_a_few_times(spark, rows):
+    """Each batch looks up its rows in the feature table, so twenty files come in eight batches at most."""
+    fit, _ = rows
+    base, out = tempfile.mkdtemp(prefix="rankforge-tables-"), tempfile.mkdtemp(prefix="rankforge-refresh-")
+    fit.drop(columns="y").to_parquet(f"{base}/train_features.parquet", index=False)
+    pd.DataFrame(ENTRIES, columns=["feature", "type"]).to_parquet(f"{base}/feature_catalog.parquet", index=False)
+    for i in range(20):
+        fit[["uid", "y"]][i::20].astype({"y": "int32"}).to_parquet(f"{out}/in-{i}.parquet", index=False)
+    model = refresh_model_stream(spark, Inputs(spark, base), f"{out}/in-*.parquet", "uid long, y int", out, ALPHA)
+    assert 1 < len(os.listdir(f"{out}/models")) <= 8
+    got = spark.createDataFrame(fit).select("uid", model.score().alias("pred")).toPandas().set_index("uid").pred[fit.uid]
+    assert got.tolist() == pytest.approx(plain_scores(fit, fit).tolist(), abs=1e-8)
