@@ -24,18 +24,25 @@ _LAYOUTS = {
 }
 
 
+def _named_files(spark: SparkSession, folder: str, stage: str) -> DataFrame:
+    """``path`` of each file of a layout, with the member, repeat and fold that it names."""
+    files = spark.read.format("binaryFile").load(f"{folder}/{stage}", recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"))
+    # File paths are escaped as in an address, except that a plus sign stands for itself.
+    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    parts = {name: F.nullif(F.regexp_extract(plain, *source), F.lit("")) for name, source in _LAYOUTS[stage].items() if isinstance(source, tuple)}
+    return files.select("path", *[value.alias(name) for name, value in parts.items()])
+
+
 def _load(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     layout = _LAYOUTS[stage]
-    rows = spark.read.csv(f"{folder}/{stage}", header=True, recursiveFileLookup=True)
-    # File paths are escaped as in an address, except that a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.csv(f"{folder}/{stage}", header=True, recursiveFileLookup=True)
+    read = {name: F.col(source) for name, source in layout.items() if isinstance(source, str)}
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), *[value.alias(name) for name, value in read.items()])
+    # A path is taken apart once for its file, not for each line; there is one row per file to send.
+    rows = lines.join(F.broadcast(_named_files(spark, folder, stage)), "path", "left")
 
     def column(name: str, kind: str) -> Column:
-        source = layout.get(name)
-        if source is None:
-            return F.lit(None).cast(kind).alias(name)
-        value = F.nullif(F.regexp_extract(path, *source), F.lit("")) if isinstance(source, tuple) else F.col(source)
-        return value.cast(kind).alias(name)
+        return (F.col(name) if name in layout else F.lit(None)).cast(kind).alias(name)
 
     columns = {"member": "string", "rep": "int", "fold": "int", "uid": "bigint", "y": "int", "pred": "double"}
     found = rows.select(F.lit(stage).alias("stage"), *[column(n, kind) for n, kind in columns.items()])

@@ -6,7 +6,9 @@ import tempfile
 
 import pytest
 
-from rankforge.sources.prediction_files import import_prediction_files
+from pyspark.sql import functions as F
+
+from rankforge.sources.prediction_files import _load, import_prediction_files
 
 
 def write(folder, path, *lines):
@@ -40,3 +42,13 @@ def test_missing_or_misnamed_files(spark):
     write(folder, "holdout/lasso.csv", "ori,pred", "1,0.5")
     with pytest.raises(Exception, match="naming scheme"):
         import_prediction_files(spark, folder, f"{folder}/out")
+
+
+def test_paths_are_taken_apart_once_per_file(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="rankforge-files-")
+    write(folder, "cv/run2_fold1/lasso_3.csv", "y_pred,y_label", *["0.125,0"] * 50)
+    lines = _load(spark, folder, "cv")
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" in plan and "regexp_extract" not in plan[: plan.index("FileScan csv")]
+    assert [tuple(r) for r in lines.groupBy("member", "rep", "fold").agg(F.count("*").alias("n")).collect()] == [("lasso_3", 2, 0, 50)]
