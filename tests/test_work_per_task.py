@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from rankforge.operators import features as feat
 from rankforge.operators import predictions as P
 
 
@@ -28,3 +30,14 @@ def test_current_rows_are_grouped_after_the_shuffle_only(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
     assert sorted(r.pred for r in current.collect()) == [float(i) for i in range(50, 100)]
+
+
+def test_gaps_are_filled_and_scaled_by_split(spark):
+    data = [("a", 1, [1.0, None, 5.0, None]), ("a", 2, [3.0, 4.0, 5.0, None]), ("a", 3, [None, 8.0, 5.0, None]), ("b", 1, [7.0, None, None, 2.0])]
+    rows = feat.fill_and_scale(spark.createDataFrame(data, "split string, uid long, values array<double>")).collect()
+    found = {(r["split"], r["uid"]): r for r in rows}
+    assert found["a", 1]["values"] == [1.0, 6.0, 5.0, None] and found["a", 1]["dense"] == [1.0, 6.0, 5.0, 0.0]
+    assert found["a", 3]["values"] == [2.0, 8.0, 5.0, None] and found["b", 1]["values"] == [7.0, None, None, 2.0]
+    # The spread is that of the filled column: 1, 3 and 2.
+    assert found["a", 1]["z"] == pytest.approx([-((3 / 2) ** 0.5), 0, 0, 0]) and found["a", 3]["z"] == pytest.approx([0, (3 / 2) ** 0.5, 0, 0])
+    assert found["b", 1]["z"] == [0.0] * 4
