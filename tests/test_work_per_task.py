@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rankforge.operators import features as feat
 from rankforge.operators import predictions as P
+from rankforge.operators import tuning as TU
+from rankforge.operators.models import CustomModel
 
 
 def predictions(spark, rows):
@@ -32,6 +34,17 @@ def test_current_rows_are_grouped_after_the_shuffle_only(spark, capsys):
     assert sorted(r.pred for r in current.collect()) == [float(i) for i in range(50, 100)]
 
 
+def test_bags_share_one_join(spark, capsys):
+    def score(fit, rows, params):
+        fit.explain()
+        return rows.withColumn("pred", F.lit(float(fit.count())))
+
+    rows = spark.range(20).select(F.col("id").alias("uid"), F.lit(1).alias("y"))
+    found = TU.bagged_predictions(rows, rows, [], CustomModel(score), rate=0.8, bags=3).collect()
+    assert {(r.pred, r.bags) for r in found} == {(16.0, 3)} and len(found) == 20
+    assert capsys.readouterr().out.count("InMemoryTableScan") == 3
+
+
 def test_gaps_are_filled_and_scaled_by_split(spark):
     data = [("a", 1, [1.0, None, 5.0, None]), ("a", 2, [3.0, 4.0, 5.0, None]), ("a", 3, [None, 8.0, 5.0, None]), ("b", 1, [7.0, None, None, 2.0])]
     rows = feat.fill_and_scale(spark.createDataFrame(data, "split string, uid long, values array<double>")).collect()
