@@ -102,16 +102,63 @@ def _batch(packed: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(packed.values()), list(packed))
 
 
+def _near_order(keys: np.ndarray) -> np.ndarray:
+    """Places of 64-bit keys in order of their leading bits. The places fill the last bits, as numbers
+    are sorted in half the time that sorting their places takes."""
+    last = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~last | np.arange(len(keys), dtype=np.uint64)) & last).astype(np.int64)
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of 64-bit keys in ascending order, equal ones as they stand."""
+    near = _near_order(keys)
+    return near[np.argsort(keys[near], kind="stable")]  # quick, as hardly anything moves
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, in ascending order, and how often it occurs."""
+    order = _order(keys)
+    starts = pk.group_starts(keys[order])
+    return order[starts], np.diff(np.append(starts, len(keys)))
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, in ascending order, and at each place its key's number there."""
+    order = _order(keys)
+    starts, numbers = pk.group_starts(keys[order]), np.zeros(len(keys), np.int64)
+    numbers[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    return order[starts], numbers
+
+
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys with their summed counts."""
-    order = np.argsort(keys, kind="stable")
+    order = _order(keys)
     starts = pk.group_starts(keys[order])
     return keys[order][starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
 
 
+def _pack(bucket: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """One row per bucket with its numbers compressed byte by byte: the high bytes of ids and counts hardly differ."""
+    out = pk.pack(bucket, **columns)
+    for name, values in columns.items():
+        planes = (np.frombuffer(v, np.uint8).reshape(-1, values.itemsize).T.tobytes() for v in out[name].to_pylist())
+        out[name] = pa.array(map(zstandard.ZstdCompressor(level=1).compress, planes), pa.binary())
+    return out
+
+
+def _unpack(column: pa.ChunkedArray, dtype: type = np.uint32, width: int = 1) -> np.ndarray:
+    """All numbers of a compressed column, row after row; ``width`` of them were one value."""
+    size = np.dtype(dtype).itemsize * width
+    parts = [np.frombuffer(zstandard.ZstdDecompressor().decompress(v.as_py()), np.uint8).reshape(size, -1).T for v in column]
+    return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Known words: their hashes in order over all buckets; a word's id is its place."""
+    """Known words: in each bucket their hashes in order, and their places by falling count.
+
+    The first words of all buckets have the lowest ids, then come the second ones, and so on. So frequent
+    words have small ids, and runs of words compress well."""
 
     folder: str
     sizes: tuple[int, ...]
@@ -122,21 +169,22 @@ class Vocabulary:
         return sum(self.sizes)
 
     @cached_property
-    def _buckets(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [(_map(self.folder, f"words-{b}", np.uint64), _map(self.folder, f"counts-{b}", np.int64)) for b in range(len(self.sizes))]
+    def _buckets(self) -> list[tuple[np.ndarray, ...]]:
+        files = {"words": np.uint64, "places": np.uint32, "counts": np.int64}
+        return [tuple(_map(self.folder, f"{name}-{b}", dtype) for name, dtype in files.items()) for b in range(len(self.sizes))]
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id (-1: unknown) and training count of each token."""
-        distinct, back = np.unique(tokens, return_inverse=True)
+        first, back = _numbered(tokens)
+        distinct = tokens[first]
         ids, counts = np.full(len(distinct), -1), np.zeros(len(distinct), np.int64)
         cuts = np.searchsorted(pk.bucket_of(distinct, len(self.sizes)), np.arange(len(self.sizes) + 1))
-        base = 0
-        for (words, seen), size, a, b in zip(self._buckets, self.sizes, cuts[:-1], cuts[1:], strict=True):
+        for bucket, ((words, places, seen), size, a, b) in enumerate(zip(self._buckets, self.sizes, cuts[:-1], cuts[1:], strict=True)):
             if size and a < b:
                 at = np.minimum(np.searchsorted(words, distinct[a:b]), size - 1)
                 hit = words[at] == distinct[a:b]
-                ids[a:b][hit], counts[a:b][hit] = base + at[hit], seen[at[hit]]
-            base += size
+                place = places[at[hit]].astype(np.int64)
+                ids[a:b][hit], counts[a:b][hit] = place * len(self.sizes) + bucket, seen[np.minimum(place, len(seen) - 1)]
         return ids[back], counts[back]
 
 
@@ -144,22 +192,27 @@ def count_words(texts: DataFrame, folder: str, buckets: int) -> Vocabulary:
     """Count the tokens of the training texts and write them as sorted arrays."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for _, train, tokens, at in _token_chunks(batches):
-            words, counts = np.unique(tokens[np.repeat(train, np.diff(at))], return_counts=True)
-            yield _batch(pk.pack(pk.bucket_of(words, buckets), docs=words, counts=counts))
+            more = np.unique(tokens[np.repeat(train, np.diff(at))], return_counts=True)
+            words, counts = _merge(np.append(words, more[0]), np.append(counts, more[1]))
+            if len(words) >= CHUNK_TOKENS:
+                yield _batch(_pack(pk.bucket_of(words, buckets), docs=words, counts=counts))
+                words, counts = words[:0], counts[:0]
+        yield _batch(_pack(pk.bucket_of(words, buckets), docs=words, counts=counts))
 
     def write(table: pa.Table) -> pa.Table:
-        words, counts = _merge(pk.unpack(table["docs"], np.uint64), pk.unpack(table["counts"], np.int64))
-        bucket = table["bucket"][0].as_py()
+        words, counts = _merge(_unpack(table["docs"], np.uint64), _unpack(table["counts"], np.int64))
+        bucket, order = table["bucket"][0].as_py(), np.argsort(-counts, kind="stable")
+        places = np.zeros(len(words), np.uint32)
+        places[order] = np.arange(len(words))
         _write(folder, f"words-{bucket}", words)
-        _write(folder, f"counts-{bucket}", counts)
+        _write(folder, f"places-{bucket}", places)
+        _write(folder, f"counts-{bucket}", np.append(counts[order][: (counts > 1).sum()], 1))  # the last is for all others
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "words": [len(words)], "tokens": [int(counts.sum())]})
 
     written = texts.mapInArrow(count, _PACKED).groupBy("bucket").applyInArrow(write, "bucket int, words long, tokens long").collect()
     sizes = {r.bucket: r.words for r in written}
-    for bucket in set(range(buckets)) - set(sizes):
-        _write(folder, f"words-{bucket}", np.zeros(0, np.uint64))
-        _write(folder, f"counts-{bucket}", np.zeros(0, np.int64))
     return Vocabulary(folder, tuple(sizes.get(b, 0) for b in range(buckets)), sum(r.tokens for r in written))
 
 
@@ -186,8 +239,9 @@ def _home(words: list[np.ndarray], buckets: int) -> np.ndarray:
 
 
 def _by_bucket(bucket: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that occurs, with the places of its keys in their order."""
-    order = np.argsort(bucket.astype(np.uint64) << np.uint64(32) | keys.astype(np.uint64))
+    """Each bucket that occurs, with the places of its keys about in their order."""
+    spare = np.uint64(32 - int(bucket.max(initial=0)).bit_length())
+    order = _near_order((bucket.astype(np.uint64) << np.uint64(32) | keys.astype(np.uint64)) << spare)
     cuts = pk.group_starts(bucket[order]).tolist()
     for first, last in zip(cuts, [*cuts[1:], len(order)], strict=True):
         yield int(bucket[order[first]]), order[first:last]
@@ -208,7 +262,7 @@ class HashTables:
 
     def write(self, bucket: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         keys = hashes.astype(np.uint32)  # the high half chose the bucket
-        order = np.argsort(keys, kind="stable")
+        order = _order(keys.astype(np.uint64) << np.uint64(32))
         keys, rows = keys[order], rows[order].astype(np.uint32)
         plain = (rows == np.array(self.usual, np.uint32)).all(axis=1)
         size = np.array([len(keys) - plain.sum()], np.uint32)
@@ -279,8 +333,9 @@ class KneserNey:
         ``words`` has a column of ids for each place in the run, -1 standing for unknown words.
         """
         word, before = words[-1], words[-2]
-        distinct, back = np.unique(np.concatenate([word, before]), return_inverse=True)
-        stats = self._stats_of(distinct)[back].astype(float)
+        both = np.concatenate([word, before])
+        first, back = _numbered(both.astype(np.uint64) << np.uint64(32))
+        stats = self._stats_of(both[first])[back].astype(float)
         spread, context = stats[: len(word), 0], stats[len(word) :, 1:]
         off = np.array(self.discounts[0])[np.minimum(spread, 3).astype(int)]
         found = (np.maximum(spread - off, 0) + self.word_rest) / self.pairs if self.pairs else np.ones(len(word)) / (self.vocabulary.words + 1)
@@ -324,22 +379,11 @@ def _column(place: int, n: int) -> str:
     return "docs" if place == max(n - 2, 0) else f"word{place}"
 
 
-def _compress(values: bytes) -> bytes:
-    """32-bit numbers byte by byte: the high bytes of word ids and counts hardly differ."""
-    return zstandard.ZstdCompressor(level=1).compress(np.frombuffer(values, np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _decompress(column: pa.ChunkedArray) -> np.ndarray:
-    parts = [np.frombuffer(zstandard.ZstdDecompressor().decompress(v.as_py()), np.uint8).reshape(4, -1).T for v in column]
-    return np.ascontiguousarray(np.concatenate(parts)).view(np.uint32).ravel()
-
-
 def _packed_runs(words: list[np.ndarray], counts: np.ndarray, buckets: int, often: list[list[int]] | None) -> pa.Table:
     """Distinct runs by bucket; the first row also carries ``often``."""
     n = len(words)
     columns = {_column(i, n): w.astype(np.uint32) for i, w in enumerate(words)}
-    out = pk.pack(_home(words, buckets), **columns, counts=counts.astype(np.uint32))
-    out |= {name: pa.array(map(_compress, out[name].to_pylist()), pa.binary()) for name in (*columns, "counts")}
+    out = _pack(_home(words, buckets), **columns, counts=counts.astype(np.uint32))
     kind = pa.list_(pa.list_(pa.int64()))
     out["often"] = pa.array([often if i == 0 else None for i in range(len(out["bucket"]))], kind)
     return pa.table(out)
@@ -371,39 +415,39 @@ def train_model(texts: DataFrame, folder: str, order: int = ORDER) -> KneserNey:
         for _, train, tokens, at in _token_chunks(batches):
             use = np.repeat(train, np.diff(at))
             words = [w[use] for w in _runs_of(vocabulary.look_up(tokens)[0], at, order, end)]
-            _, first, counts = np.unique(chain(words), return_index=True, return_counts=True)
+            first, counts = _distinct(chain(words))
             yield from _packed_runs([w[first] for w in words], counts, buckets, None).to_batches()
 
     def write_runs(n: int):
         runs, contexts = run_tables(folder, n), context_tables(folder, n)
 
         def write(table: pa.Table) -> pa.Table:
-            words, counts = [_decompress(table[_column(i, n)]) for i in range(n)], _decompress(table["counts"])
+            words, counts = [_unpack(table[_column(i, n)]) for i in range(n)], _unpack(table["counts"])
             bucket, hashes = table["bucket"][0].as_py(), chain(words)
-            by_hash = np.argsort(hashes)
+            by_hash = _order(hashes)
             starts = pk.group_starts(hashes[by_hash])
             first, counts = by_hash[starts], np.add.reduceat(counts[by_hash], starts, dtype=np.int64)
             words = [w[first] for w in words]
             runs.write(bucket, hashes[first], counts[:, None])
             before = chain(words[:-1])
-            by_context = np.argsort(before)
+            by_context = _order(before)
             starts, own = pk.group_starts(before[by_context]), counts[by_context]
             stats = np.stack([np.add.reduceat(v, starts, dtype=np.int64) for v in (own, own == 1, own == 2, own > 2)], axis=1)
             often = [*_sum_often(table, order - n), _frequencies(counts)]
             if n > 2:
                 contexts.write(bucket, before[by_context][starts], stats)
-                _, first, spread = np.unique(chain(words[1:]), return_index=True, return_counts=True)
+                first, spread = _distinct(chain(words[1:]))
                 return _packed_runs([w[first] for w in words[1:]], spread, buckets, often)
             last, spread = np.unique(words[1], return_counts=True)
             ids, rows = np.concatenate([last, words[0][by_context][starts]]), np.zeros((len(last) + len(starts), _STATS), np.uint32)
             rows[: len(last), 0], rows[len(last) :, 1:] = spread, stats
-            out = pk.pack(_home([ids], buckets), docs=ids, counts=rows.view([("", np.uint32)] * _STATS).ravel())
+            out = _pack(_home([ids], buckets), docs=ids, counts=rows.view([("", np.uint32)] * _STATS).ravel())
             return pa.table({**out, "often": pa.array([often if i == 0 else None for i in range(len(out["bucket"]))], pa.list_(pa.list_(pa.int64())))})
 
         return write
 
     def write_stats(table: pa.Table) -> pa.Table:
-        ids, stats = pk.unpack(table["docs"], np.uint32), pk.unpack(table["counts"], np.uint32).reshape(-1, _STATS)
+        ids, stats = _unpack(table["docs"]), _unpack(table["counts"], width=_STATS).reshape(-1, _STATS)
         rows = (ids // buckets).astype(np.int64)
         total = np.zeros((int(rows.max()) + 1, _STATS), np.uint32)
         for column in range(_STATS):

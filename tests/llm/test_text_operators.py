@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +190,37 @@ def test_language_model_equals_plain_version(spark, order):
         assert math.isclose(found[i].score, want, rel_tol=1e-9), text
 
 
+def test_frequent_words_have_small_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60) for _ in range(1 + i % 7))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [0, 1], "train": [True, True], "text": [text, text[: text.index(" w30")]]})
+    tokens = next(language_model._token_chunks(iter([batch])))[2]
+    vocabulary = language_model.count_words(spark.createDataFrame(batch.to_pylist(), "doc_id long, train boolean, text string"), work_dir(spark, "words"), 3)
+    ids, counts = vocabulary.look_up(np.append(tokens, np.uint64(7)))
+    expected = Counter(tokens.tolist())
+    assert counts.tolist() == [*(expected[t] for t in tokens.tolist()), 0] and ids[-1] == -1
+    found = dict(zip(ids[:-1].tolist(), counts[:-1].tolist(), strict=True))
+    assert len(found) == len(expected) == vocabulary.words
+    for bucket in range(3):
+        own = [found[i] for i in sorted(found) if i % 3 == bucket]
+        assert own == sorted(own, reverse=True)
+
+
+def test_counts_travel_compressed():
+    rng = np.random.default_rng(1)
+    ids, stats = np.arange(5000, dtype=np.uint32), rng.integers(0, 3, (5000, 5)).astype(np.uint32)
+    packed = pa.table(language_model._pack(ids % 2, docs=ids, counts=stats.view([("", np.uint32)] * 5).ravel()))
+    assert packed["counts"].nbytes < stats.nbytes / 8
+    back = language_model._unpack(packed["counts"], width=5).reshape(-1, 5)
+    assert (language_model._unpack(packed["docs"]) == [*range(0, 5000, 2), *range(1, 5000, 2)]).all()
+    assert (back == np.concatenate([stats[::2], stats[1::2]])).all()
+
+
+def test_order_of_keys_that_share_leading_bits():
+    keys = np.random.default_rng(2).integers(0, 50, 3000).astype(np.uint64) << np.uint64(58) | np.arange(3000, dtype=np.uint64) % np.uint64(11)
+    assert (language_model._order(keys) == np.argsort(keys, kind="stable")).all()
+    assert not len(language_model._order(keys[:0]))
+
+
 def test_personal_data_matches_plain_patterns(docs, spark):
     rng = random.Random(5)
     pieces = ["a", "@", "b.c", "12", ".", "+", " ", "-", "(", "é", "4539578763621486", "x@y", "255", "256", "🙂"]
