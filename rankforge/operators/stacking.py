@@ -21,11 +21,13 @@ from rankforge.operators.predictions import with_labels
 CONSTANT = 1e-12
 
 
-def member_scores(current: DataFrame, labels: DataFrame) -> DataFrame:
-    """``stage, member, uid, score``: mean over repeats of out-of-fold scores with a label, and of test scores."""
+def member_scores(current: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
+    """``stage, member, uid, score``: mean over repeats of out-of-fold scores with a label, and of test scores.
+
+    The scores are dealt out to ``tasks`` tasks, so that more of them give more tasks, not larger ones."""
     out_of_fold = with_labels(current.where("stage = 'cv'"), labels).select("stage", "member", "uid", "pred")
     rows = out_of_fold.unionByName(current.where("stage = 'test'").select("stage", "member", "uid", "pred"))
-    return rows.groupBy("stage", "member", "uid").agg(F.avg("pred").alias("score"))
+    return rows.repartition(tasks, "stage", "uid").groupBy("stage", "member", "uid").agg(F.avg("pred").alias("score"))
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,10 @@ class Stack:
         return sum((F.col(z)[i] * F.lit(w) for i, w in enumerate(self.weights.values())), F.lit(self.intercept))
 
 
-def standardized_members(scores: DataFrame) -> tuple[list[str], DataFrame]:
-    """The members that have both stages, and ``stage, uid, z``: their z-scores, 0 where one lacks the uid."""
+def standardized_members(scores: DataFrame, tasks: int) -> tuple[list[str], DataFrame]:
+    """The members that have both stages, and ``stage, uid, z``: their z-scores, 0 where one lacks the uid.
+
+    ``tasks`` tasks put the scores of an applicant side by side."""
     stats = scores.groupBy("stage", "member").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("std"))
     found = {(r["stage"], r["member"]): (r["mean"], r["std"]) for r in stats.collect()}  # two rows for each member
     members = sorted(m for stage, m in found if stage == "cv" and ("test", m) in found)
@@ -53,7 +57,8 @@ def standardized_members(scores: DataFrame) -> tuple[list[str], DataFrame]:
 
         return F.coalesce(F.when(F.col("stage") == "cv", scaled("cv")).otherwise(scaled("test")), F.lit(0.0))
 
-    wide = scores.where(F.col("member").isin(members)).groupBy("stage", "uid").pivot("member", members or [""]).agg(F.first("score"))
+    dealt = scores.where(F.col("member").isin(members)).repartition(tasks, "stage", "uid")
+    wide = dealt.groupBy("stage", "uid").pivot("member", members or [""]).agg(F.first("score"))
     return members, wide.select("stage", "uid", F.array(*map(z, members)).cast("array<double>").alias("z"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators import features as feat
 from rankforge.operators import predictions as P
+from rankforge.operators import stacking
 from rankforge.operators import tuning as TU
 from rankforge.operators.models import CustomModel
 
@@ -34,6 +35,16 @@ def test_current_rows_are_grouped_after_the_shuffle_only(spark, capsys):
     assert sorted(r.pred for r in current.collect()) == [float(i) for i in range(50, 100)]
 
 
+def test_scores_to_stack_are_dealt_out_to_the_given_tasks(spark):
+    rows = [(stage, member, uid, float(uid * (member == "b") + uid % 7)) for stage in ("cv", "test") for member in "ab" for uid in range(300)]
+    current = spark.createDataFrame(rows, "stage string, member string, uid long, pred double")
+    labels = spark.createDataFrame([(uid, uid % 2) for uid in range(200)], "uid long, y int")
+    scores = stacking.member_scores(current, labels, 23).checkpoint()
+    members, wide = stacking.standardized_members(scores, 29)
+    assert scores.rdd.getNumPartitions() == 23 and wide.rdd.getNumPartitions() == 29
+    assert members == ["a", "b"] and wide.groupBy("stage").count().orderBy("stage").collect() == [("cv", 200), ("test", 300)]
+
+
 def test_bags_share_one_join(spark, capsys):
     def score(fit, rows, params):
         fit.explain()
