@@ -10,6 +10,7 @@ from rankforge.operators import predictions as P
 from rankforge.operators import stacking
 from rankforge.operators import tuning as TU
 from rankforge.operators.models import CustomModel
+from rankforge.plans.preparation import write_feature_set
 
 
 def predictions(spark, rows):
@@ -65,3 +66,22 @@ def test_gaps_are_filled_and_scaled_by_split(spark):
     # The spread is that of the filled column: 1, 3 and 2.
     assert found["a", 1]["z"] == pytest.approx([-((3 / 2) ** 0.5), 0, 0, 0]) and found["a", 3]["z"] == pytest.approx([0, (3 / 2) ** 0.5, 0, 0])
     assert found["b", 1]["z"] == [0.0] * 4
+
+
+def test_feature_sets_store_each_value_once(spark, tmp_path):
+    schema, entries = "uid long, a double, c int", [("a", "numeric"), ("c", "category")]
+    train = spark.createDataFrame([(uid, float(uid), uid % 2) for uid in range(10)], schema)
+    test = spark.createDataFrame([(20, 1.0, 5), (21, -1.0, 0), (22, 4.0, -2), (23, float("nan"), None)], schema)
+    labels = spark.createDataFrame([(uid, uid % 2) for uid in range(10)], "uid long, y int")
+    fs = write_feature_set(feat.build_feature_set(train, test, labels, entries), str(tmp_path / "set"))
+    for variant in ("raw", "nonan"):
+        stored = spark.read.parquet(str(tmp_path / f"set/rows/variant={variant}"))
+        assert sorted(stored.columns) == ["split", "uid", "values", "y"]
+        assert {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()} == {"train": 9, "train_valid": 1, "train_all": 10, "test": 4}
+    assert fs.columns == ["a", "c_0", "c_1", "c_5"]
+    raw = {r["uid"]: r for r in fs.split("test", "raw").collect()}
+    assert [raw[uid]["values"] for uid in (20, 21, 22, 23)] == [[1, 0, 0, 1], [None, 1, 0, 0], [4, 0, 0, 0], [None, 0, 0, 0]]
+    assert raw[21]["features"].toArray()[0] < -1e8
+    filled = {r["uid"]: r for r in fs.split("test").collect()}
+    assert filled[21]["values"] == [2.5, 1, 0, 0] and filled[21]["features"].toArray().tolist() == [2.5, 1, 0, 0]
+    assert filled[20]["features_z"].toArray() == pytest.approx([-(2**0.5), -(3**-0.5), 0, 3**0.5])
